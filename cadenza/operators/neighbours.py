@@ -1,4 +1,5 @@
-"""Exact k-nearest-neighbour search by cosine similarity, without an all-pairs join.
+"""Exact k-nearest-neighbour search by cosine similarity or Euclidean distance,
+without an all-pairs join.
 
 Cosine similarity of two non-zero vectors is the dot product of their unit
 vectors, and on the unit sphere ``|u - v|^2 = 2 - 2 cos``: the k most similar
@@ -19,6 +20,10 @@ Once the radius would reach sqrt(2) (similarity 0), the last round compares
 the few remaining queries with every item of their block. Zero vectors, which
 have similarity 0 with everything, always end up in that round.
 
+Euclidean search works the same way on the raw vectors: cells of width 2r,
+radius doubling, and an exhaustive last round for queries still unfinished
+after `max_rounds` rounds (isolated points whose k-th neighbour is far away).
+
 The join key is the block plus the grid cell, so a dense region of the space
 splits over many keys; adaptive query execution splits whatever skew is left.
 Each round's result is checkpointed to the shared checkpoint folder, so a
@@ -63,50 +68,61 @@ def nearest_neighbours(
     query_vec: str = "features",
     item_vec: str = "features",
     dim: int = 9,
+    metric: str = "cosine",
     block: list[str] | None = None,
     exclude: DataFrame | None = None,
     exclude_on: list[str] | None = None,
     exclude_self: bool = False,
-    radius: float = 0.3,
+    radius: float | None = None,
     grid: tuple[int, ...] = (0, 1, 3, 5),
+    max_rounds: int = 8,
+    approximate: bool = False,
 ) -> DataFrame:
-    """For each query row, its k most cosine-similar items.
+    """For each query row, its k nearest items by cosine similarity or Euclidean distance.
 
     Arguments:
         queries: one row per query with `query_id`, `query_vec` and the block columns.
         items: one row per item with `item_id`, `item_vec` and the block columns.
         k: number of neighbours, or the name of a query column holding it.
+        metric: 'cosine' (rank by similarity, highest first) or 'euclidean'
+            (rank by distance, smallest first).
         block: columns both sides share; a query only sees items of its block.
         exclude: pairs that must not be returned, keyed on `exclude_on`
             (plain query columns other than `query_id`) plus `item_id`, for
             example everything a user heard.
-        radius: first search radius on the unit sphere; it doubles per round.
-        grid: coordinates of the unit vector used for the grid cells.
         exclude_self: drop the item whose id equals the query id.
-
-    Returns (query_id, rank, item_id, similarity). Ranking uses the similarity
+        radius: first search radius (on the unit sphere for cosine); it doubles per round.
+        grid: vector coordinates used for the grid cells.
+        max_rounds: radius doublings before the exhaustive last round.
+        approximate: after `max_rounds`, keep the candidates already found for
+            every query that has any, instead of searching exhaustively.
+
+    Returns (query_id, rank, item_id, similarity) for cosine and
+    (query_id, rank, item_id, distance) for Euclidean. Ranking uses the score
     rounded to 9 decimals, ties by item id; rank starts at 1.
     """
+    cos = metric == "cosine"
+    if metric not in ("cosine", "euclidean"):
+        raise ValueError(f"unknown metric {metric!r}")
     block = list(block or [])
+    r = radius if radius is not None else (0.6 if cos else 1.0)
     k_col = F.col(k) if isinstance(k, str) else F.lit(int(k))
     # A literal limit lets Spark cut each partition to its local top k before the shuffle.
     limit = F.col("_k") if isinstance(k, str) else F.lit(int(k))
-    q = _with_unit(
-        queries.select(
-            F.col(query_id).alias("_qid"),
-            F.col(query_vec).alias("_qvec"),
-            k_col.alias("_k"),
-            *[F.col(c) for c in block],
-            *[F.col(c) for c in (exclude_on or []) if c not in block],
-        ),
-        "_qvec",
-        dim,
-    ).withColumnRenamed("_unit", "_qu").withColumnRenamed("_norm", "_qn")
-    it = _with_unit(
-        items.select(F.col(item_id).alias("_iid"), F.col(item_vec).alias("_ivec"), *[F.col(c) for c in block]),
-        "_ivec",
-        dim,
-    ).withColumnRenamed("_unit", "_iu").withColumnRenamed("_norm", "_in")
+    q = queries.select(
+        F.col(query_id).alias("_qid"),
+        F.col(query_vec).alias("_qvec"),
+        k_col.alias("_k"),
+        *[F.col(c) for c in block],
+        *[F.col(c) for c in (exclude_on or []) if c not in block],
+    )
+    it = items.select(F.col(item_id).alias("_iid"), F.col(item_vec).alias("_ivec"), *[F.col(c) for c in block])
+    if cos:
+        q = _with_unit(q, "_qvec", dim).withColumnRenamed("_unit", "_qu").withColumnRenamed("_norm", "_qn")
+        it = _with_unit(it, "_ivec", dim).withColumnRenamed("_unit", "_iu").withColumnRenamed("_norm", "_in")
+    else:
+        q = q.withColumn("_qu", F.col("_qvec"))
+        it = it.withColumn("_iu", F.col("_ivec"))
 
     excl = None
     if exclude is not None:
@@ -116,81 +132,119 @@ def nearest_neighbours(
     # both sides are read by every round, so they are materialised once
     it = cut_lineage(it)
     pending = cut_lineage(q)
+    spec = _Spec(cos, block, tuple(d for d in grid if d < dim) or tuple(range(min(dim, 4))), dim, excl,
+                 exclude_on or [], exclude_self, limit)
     results: list[DataFrame] = []
-    r = radius
+    rounds = 0
+    last = None
     while True:
-        final = r >= _FINAL - 1e-9
-        found = _round(pending, it, r, final, block, tuple(grid), dim, excl, exclude_on or [], exclude_self, limit)
-        found = cut_lineage(found)
+        final = (cos and r >= _FINAL - 1e-9) or rounds >= max_rounds
+        if final and approximate and last is not None:
+            # keep what the widest round found; only queries with nothing go exhaustive
+            partial = last.join(pending.select("_qid"), "_qid", "left_semi")
+            results.append(partial.drop("_k", "_inner"))
+            pending = cut_lineage(pending.join(partial.select("_qid").distinct(), "_qid", "left_anti"))
+            if pending.isEmpty():
+                break
+        found = cut_lineage(_round(pending, it, r, final, spec))
         if final:
             results.append(found.drop("_k"))
             break
         done = found.filter(F.col("_inner") >= F.col("_k")).select("_qid").distinct()
         results.append(found.join(done, "_qid", "left_semi").drop("_k", "_inner"))
+        last = found
         pending = cut_lineage(pending.join(done, "_qid", "left_anti"))
         if _TRACE:
             print(f"knn radius {r:.3f}: {pending.count()} queries left")
         if pending.isEmpty():
             break
-        r = min(r * 2.0, _FINAL)
+        rounds += 1
+        r = min(r * 2.0, _FINAL) if cos else r * 2.0
 
     out = reduce(DataFrame.unionByName, results)
     return out.select(
         F.col("_qid").alias(query_id),
         F.col("_rank").cast("int").alias("rank"),
         F.col("_iid").alias(item_id),
-        F.col("_sim").alias("similarity"),
+        F.col("_score").alias("similarity" if cos else "distance"),
     )
 
 
-def _round(
-    q: DataFrame,
-    it: DataFrame,
-    r: float,
-    final: bool,
-    block: list[str],
-    grid: tuple[int, ...],
-    dim: int,
-    excl: DataFrame | None,
-    exclude_on: list[str],
-    exclude_self: bool,
-    limit: Column,
-) -> DataFrame:
+class _Spec:
+    def __init__(self, cos, block, grid, dim, excl, exclude_on, exclude_self, limit):
+        self.cos, self.block, self.grid, self.dim = cos, block, grid, dim
+        self.excl, self.exclude_on, self.exclude_self, self.limit = excl, exclude_on, exclude_self, limit
+
+
+def _round(q: DataFrame, it: DataFrame, r: float, final: bool, s: _Spec) -> DataFrame:
+    dim = s.dim
     if final:
-        pairs = q.join(it, block) if block else q.crossJoin(it)
+        # exhaustive pass for the few queries still unfinished
+        pairs = q.join(it, s.block) if s.block else q.crossJoin(it)
     else:
         w = 2.0 * r
-        grid_dims = tuple(d for d in grid if d < dim) or tuple(range(min(dim, 4)))
         qc = q
-        for j, d in enumerate(grid_dims):
+        for j, d in enumerate(s.grid):
             lo = F.floor((F.col("_qu")[d] - r) / w)
             hi = F.floor((F.col("_qu")[d] + r) / w)
             qc = qc.withColumn(f"_c{j}", F.explode(F.sequence(lo, hi)))
-        ic = it.select(
-            "*", *[F.floor(F.col("_iu")[d] / w).alias(f"_c{j}") for j, d in enumerate(grid_dims)]
-        )
-        keys = block + [f"_c{j}" for j in range(len(grid_dims))]
-        pairs = qc.join(ic, keys)
-        # squared chord distance between unit vectors
-        pairs = pairs.withColumn("_d2", 2.0 - 2.0 * dot("_qu", "_iu", dim)).filter(
-            (F.col("_qn") > 0) & (F.col("_in") > 0) & (F.col("_d2") <= r * r + 1e-12)
-        )
-    if exclude_self:
+        ic = it.select("*", *[F.floor(F.col("_iu")[d] / w).alias(f"_c{j}") for j, d in enumerate(s.grid)])
+        pairs = qc.join(ic, s.block + [f"_c{j}" for j in range(len(s.grid))])
+        if s.cos:
+            # squared chord distance between unit vectors
+            d2 = 2.0 - 2.0 * dot("_qu", "_iu", dim)
+            keep = (F.col("_qn") > 0) & (F.col("_in") > 0)
+        else:
+            d2 = reduce(lambda a, b: a + b, [(F.col("_qu")[i] - F.col("_iu")[i]) ** 2 for i in range(dim)])
+            keep = F.lit(True)
+        pairs = pairs.withColumn("_d2", d2).filter(keep & (F.col("_d2") <= r * r + 1e-12))
+    if s.exclude_self:
         pairs = pairs.filter(F.col("_qid") != F.col("_iid"))
-    if excl is not None:
-        pairs = pairs.join(excl, [*exclude_on, "_iid"], "left_anti")
-    denom = F.col("_qn") * F.col("_in")
-    pairs = pairs.withColumn(
-        "_sim", F.when(denom == 0, F.lit(0.0)).otherwise(dot("_qvec", "_ivec", dim) / denom)
-    )
-    ranked = pairs.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy("_qid").orderBy(F.round("_sim", 9).desc(), F.col("_iid"))),
-    )
-    top = ranked.filter(F.col("_rank") <= limit).select("_qid", "_k", "_rank", "_iid", "_sim")
+    if s.excl is not None:
+        pairs = pairs.join(s.excl, [*s.exclude_on, "_iid"], "left_anti")
+    if s.cos:
+        denom = F.col("_qn") * F.col("_in")
+        score = F.when(denom == 0, F.lit(0.0)).otherwise(dot("_qvec", "_ivec", dim) / denom)
+        order = F.round("_score", 9).desc()
+    else:
+        score = F.sqrt(reduce(lambda a, b: a + b, [(F.col("_qvec")[i] - F.col("_ivec")[i]) ** 2 for i in range(dim)]))
+        order = F.round("_score", 9).asc()
+    pairs = pairs.withColumn("_score", score)
+    ranked = pairs.withColumn("_rank", F.row_number().over(Window.partitionBy("_qid").orderBy(order, F.col("_iid"))))
+    top = ranked.filter(F.col("_rank") <= s.limit).select("_qid", "_k", "_rank", "_iid", "_score")
     if final:
         return top
     inner = (r - 1e-6) ** 2
     counts = pairs.filter(F.col("_d2") <= inner).groupBy("_qid").agg(F.count("*").alias("_inner"))
     return top.join(counts, "_qid", "left").fillna(0, subset=["_inner"])
 
+
+def within_radius(
+    df: DataFrame,
+    eps: float,
+    *,
+    id_col: str = "track_id",
+    vec: str = "features",
+    dim: int = 9,
+    grid: tuple[int, ...] = (0, 1, 3, 5),
+) -> DataFrame:
+    """All ordered pairs (src, dst) with Euclidean distance <= eps, a point paired with itself included.
+
+    Points are bucketed in cells of width 2 eps on a few coordinates and each
+    point is copied only into the cells its eps-ball touches, so only nearby
+    pairs are ever formed.
+    """
+    w = 2.0 * eps
+    grid = tuple(d for d in grid if d < dim)
+    src = df.select(F.col(id_col).alias("src"), F.col(vec).alias("_a"))
+    for j, d in enumerate(grid):
+        src = src.withColumn(
+            f"_c{j}", F.explode(F.sequence(F.floor((F.col("_a")[d] - eps) / w), F.floor((F.col("_a")[d] + eps) / w)))
+        )
+    dst = df.select(
+        F.col(id_col).alias("dst"), F.col(vec).alias("_b"),
+        *[F.floor(F.col(vec)[d] / w).alias(f"_c{j}") for j, d in enumerate(grid)],
+    )
+    pairs = src.join(dst, [f"_c{j}" for j in range(len(grid))])
+    d2 = reduce(lambda a, b: a + b, [(F.col("_a")[i] - F.col("_b")[i]) ** 2 for i in range(dim)])
+    return pairs.filter(d2 <= eps * eps).select("src", "dst", F.sqrt(d2).alias("distance"))

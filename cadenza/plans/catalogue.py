@@ -370,3 +370,13 @@ def cleaning_funnel_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_feature_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The z-scored recommendation catalogue, one row per track."""
     return catalogue_stages(spark, tables_dir).features().select(*INDEX_COLUMNS)
+
+
+def recommendation_catalogue(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+    """The feature catalogue (raw and z-scored features, row order) and its fitted statistics."""
+    base = recommendable(catalogue_stages(spark, tables_dir).final)
+    stats = fitted_scaling(scaling_stats(base))
+    catalog = standardise(base, stats).select(
+        "row_id", "track_id", "track_name", "artists", "macro_genre", "popularity", *AUDIO_FEATURES, "features"
+    )
+    return catalog, stats
