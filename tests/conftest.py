@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -52,6 +53,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
@@ -75,7 +78,10 @@ def assert_frames_match(spark_rows, duck_rows, columns, tol=1e-6):
             elif isinstance(x, tuple):
                 assert len(x) == len(y), (c, ra, rb)
                 for xi, yi in zip(x, y):
-                    assert abs(xi - yi) <= tol * max(1.0, abs(yi)), (c, ra, rb)
+                    if isinstance(xi, float) or isinstance(yi, float):
+                        assert abs(xi - yi) <= tol * max(1.0, abs(yi)), (c, ra, rb)
+                    else:
+                        assert xi == yi, (c, ra, rb)
             else:
                 assert x == y, (c, ra, rb)
 
