@@ -107,7 +107,7 @@ def one_way_anova(df: DataFrame, group: str, features: list[str], min_group: int
     ).filter(F.col("n") > min_group)
     tot = g.groupBy("feature").agg(
         F.count("*").alias("k"),
-        F.sum("n").alias("N"),
+        F.sum("n").alias("_total"),
         (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("grand"),
         F.sum("ssw").alias("ss_within"),
     )
@@ -116,8 +116,8 @@ def one_way_anova(df: DataFrame, group: str, features: list[str], min_group: int
     )
     out = tot.join(ssb, "feature").filter(F.col("k") >= min_groups)
     df1 = F.col("k") - 1
-    df2 = F.col("N") - F.col("k")
-    ok = (F.col("k") >= 2) & (F.col("N") > F.col("k")) & (F.col("ss_within") > 0)
+    df2 = F.col("_total") - F.col("k")
+    ok = (F.col("k") >= 2) & (F.col("_total") > F.col("k")) & (F.col("ss_within") > 0)
     f = F.when(ok, (F.col("ss_between") / df1) / (F.col("ss_within") / df2))
     return out.select(
         "feature", F.col("k").cast("int").alias("k"), df1.cast("long").alias("df1"), df2.cast("long").alias("df2"),
