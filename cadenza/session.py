@@ -13,15 +13,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current step. The folder must be on storage every executor can reach, so
     it is never invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running iterative jobs"
-        )
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    raise RuntimeError(
+        "no checkpoint folder: set spark.checkpoint.dir to a shared folder before running iterative jobs"
+    )
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
