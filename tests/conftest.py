@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -49,6 +50,8 @@ def odd_dir(data_root) -> str:
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
