@@ -112,3 +112,35 @@ def utc_wall_time(c: Column | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+# Rational approximation of the standard normal quantile (P. J. Acklam, 2003),
+# relative error below 1.2e-9: coefficients for the central and tail regions.
+_ACKLAM_A = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02,
+             -3.066479806614716e01, 2.506628277459239e00]
+_ACKLAM_B = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01,
+             -1.328068155288572e01]
+_ACKLAM_C = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549732539343734e00,
+             4.374664141464968e00, 2.938163982698783e00]
+_ACKLAM_D = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
+
+
+def _poly(coefs: list[float], x: Column) -> Column:
+    out = F.lit(coefs[0])
+    for c in coefs[1:]:
+        out = out * x + F.lit(c)
+    return out
+
+
+def normal_quantile(p: Column | str) -> Column:
+    """Inverse of the standard normal distribution function for 0 < p < 1."""
+    p = _col(p)
+    low = 0.02425
+    q_low = F.sqrt(-2 * F.log(p))
+    q_high = F.sqrt(-2 * F.log(1 - p))
+    q = p - 0.5
+    r = q * q
+    central = _poly(_ACKLAM_A, r) * q / (_poly(_ACKLAM_B, r) * r + 1)
+    lower = _poly(_ACKLAM_C, q_low) / (_poly(_ACKLAM_D, q_low) * q_low + 1)
+    upper = -_poly(_ACKLAM_C, q_high) / (_poly(_ACKLAM_D, q_high) * q_high + 1)
+    return F.when(p < low, lower).when(p > 1 - low, upper).otherwise(central)

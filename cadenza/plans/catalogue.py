@@ -380,3 +380,13 @@ def recommendation_catalogue(spark: SparkSession, tables_dir: str) -> tuple[Data
         "row_id", "track_id", "track_name", "artists", "macro_genre", "popularity", *AUDIO_FEATURES, "features"
     )
     return catalog, stats
+
+
+def variant_reject_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reject log of the final catalogue: every non-original title removed, with its genre."""
+    return variant_rejects(catalogue_stages(spark, tables_dir).model)
+
+
+def rejected_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many non-original versions each macro-genre lost."""
+    return rejects_by_genre(catalogue_stages(spark, tables_dir).model)

@@ -141,3 +141,33 @@ def test_trajectory_forecast(spark, sf001):
             hi = 250.0 if feat == "tempo" else 1.0
             assert got[(art, feat, year)].forecast == pytest.approx(min(max(expect, 0.0), hi), abs=1e-6)
             assert got[(art, feat, year)].degree == deg
+
+
+def _royston_w(x):
+    from statistics import NormalDist
+
+    x = np.sort(np.asarray(x, float))
+    n = len(x)
+    m = np.array([NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
+    mm = (m * m).sum()
+    u = 1 / np.sqrt(n)
+    c = m / np.sqrt(mm)
+    an = c[-1] + 0.221157 * u - 0.147981 * u**2 - 2.071190 * u**3 + 4.434685 * u**4 - 2.706056 * u**5
+    an1 = c[-2] + 0.042981 * u - 0.293762 * u**2 - 1.752461 * u**3 + 5.682633 * u**4 - 3.582633 * u**5
+    phi = (mm - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an**2 - 2 * an1**2)
+    a = m / np.sqrt(phi)
+    a[-1], a[0], a[-2], a[1] = an, -an, an1, -an1
+    return (a @ x) ** 2 / ((x - x.mean()) ** 2).sum()
+
+
+def test_shapiro_wilk_matches_numpy(spark):
+    rng = np.random.default_rng(0)
+    # made-up samples for the test: one normal group, one skewed group with ties
+    rows = [("normal", float(v)) for v in rng.normal(size=50)]
+    rows += [("skewed", float(v)) for v in rng.exponential(size=200)] + [("skewed", 1.0)] * 5
+    rows += [("tiny", 1.0), ("tiny", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.w for r in statistics.shapiro_wilk(df, "g", ["v"]).collect()}
+    for g in ("normal", "skewed"):
+        assert got[g] == pytest.approx(_royston_w([v for k, v in rows if k == g]), abs=1e-8)
+    assert got["tiny"] is None
