@@ -33,8 +33,13 @@ lost executor only repeats the current round.
 from __future__ import annotations
 
 import math
+import sys
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +48,76 @@ from cadenza.session import cut_lineage
 
 _FINAL = math.sqrt(2.0)
 _TRACE = False
+_CHUNK = 2048
+
+# The per-cell kernel runs in Python workers; ship this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _cell_kernel(r: float, cos: bool, exclude_self: bool):
+    """Top-k candidates within radius r of every query of one grid cell, with NumPy.
+
+    Returns per query its best candidates (ranked by the score rounded to 9
+    decimals, then item id) and the number of items inside the inner radius.
+    """
+    inner = (r - 1e-6) ** 2
+
+    def frame(cols: dict) -> pd.DataFrame:
+        return pd.DataFrame({
+            "_qid": pd.Series(cols["_qid"], dtype=object),
+            "_k": pd.Series(cols["_k"], dtype="int32"),
+            "_iid": pd.Series(cols["_iid"], dtype=object),
+            "_score": pd.Series(cols["_score"], dtype="float64"),
+            "_inner": pd.Series(cols["_inner"], dtype="int64"),
+        })
+
+    def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
+        cols = {"_qid": [], "_k": [], "_iid": [], "_score": [], "_inner": []}
+        if q.empty or it.empty:
+            return frame(cols)
+        iu = np.stack(it["_iu"].to_numpy())
+        iv = np.stack(it["_ivec"].to_numpy())
+        iid = it["_iid"].to_numpy()
+        order_ids = np.argsort(iid, kind="stable")
+        id_rank = np.empty(len(iid), dtype=np.int64)
+        id_rank[order_ids] = np.arange(len(iid))
+        inorm = np.sqrt((iv * iv).sum(1)) if cos else None
+        for start in range(0, len(q), _CHUNK):
+            part = q.iloc[start : start + _CHUNK]
+            qu = np.stack(part["_qu"].to_numpy())
+            qv = np.stack(part["_qvec"].to_numpy())
+            if cos:
+                d2 = 2.0 - 2.0 * (qu @ iu.T)
+                qn = np.sqrt((qv * qv).sum(1))
+                denom = qn[:, None] * inorm[None, :]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    score = np.where(denom == 0, 0.0, (qv @ iv.T) / denom)
+                ok = (qn[:, None] > 0) & (inorm[None, :] > 0) & (d2 <= r * r + 1e-12)
+            else:
+                d2 = ((qu[:, None, :] - iu[None, :, :]) ** 2).sum(-1)
+                score = np.sqrt(((qv[:, None, :] - iv[None, :, :]) ** 2).sum(-1))
+                ok = d2 <= r * r + 1e-12
+            qids = part["_qid"].to_numpy()
+            if exclude_self:
+                ok &= qids[:, None] != iid[None, :]
+            ks = part["_k"].to_numpy()
+            for row in range(len(part)):
+                idx = np.nonzero(ok[row])[0]
+                n_inner = int((d2[row, idx] <= inner).sum())
+                if len(idx) == 0:
+                    continue
+                s = np.round(score[row, idx], 9)
+                key = (-s if cos else s)
+                take = idx[np.lexsort((id_rank[idx], key))][: int(ks[row])]
+                cols["_qid"].extend([qids[row]] * len(take))
+                cols["_k"].extend([int(ks[row])] * len(take))
+                cols["_iid"].extend(iid[take].tolist())
+                cols["_score"].extend(score[row, take].tolist())
+                # the cell's inner count rides on its first row only, so sums over cells are exact
+                cols["_inner"].extend([n_inner] + [0] * (len(take) - 1))
+        return frame(cols)
+
+    return run
 
 
 def _unit(vec: Column, dim: int) -> Column:
@@ -77,6 +152,7 @@ def nearest_neighbours(
     grid: tuple[int, ...] = (0, 1, 3, 5),
     max_rounds: int = 8,
     approximate: bool = False,
+    vectorised: bool = True,
 ) -> DataFrame:
     """For each query row, its k nearest items by cosine similarity or Euclidean distance.
 
@@ -96,6 +172,8 @@ def nearest_neighbours(
         max_rounds: radius doublings before the exhaustive last round.
         approximate: after `max_rounds`, keep the candidates already found for
             every query that has any, instead of searching exhaustively.
+        vectorised: score each grid cell with a NumPy kernel (cogrouped cells)
+            instead of joining pairs row by row; used when nothing is excluded.
 
     Returns (query_id, rank, item_id, similarity) for cosine and
     (query_id, rank, item_id, distance) for Euclidean. Ranking uses the score
@@ -129,11 +207,18 @@ def nearest_neighbours(
         on = list(exclude_on or [])
         excl = cut_lineage(exclude.select(*[F.col(c) for c in on], F.col(item_id).alias("_iid")).distinct())
 
+    if excl is not None and vectorised:
+        # an upper bound on how many of a query's candidates can be excluded
+        on = list(exclude_on or [])
+        q = q.join(excl.groupBy(*on).agg(F.count("*").alias("_kx")), on, "left").fillna(0, subset=["_kx"])
+    else:
+        q = q.withColumn("_kx", F.lit(0).cast("long"))
+
     # both sides are read by every round, so they are materialised once
     it = cut_lineage(it)
     pending = cut_lineage(q)
     spec = _Spec(cos, block, tuple(d for d in grid if d < dim) or tuple(range(min(dim, 4))), dim, excl,
-                 exclude_on or [], exclude_self, limit)
+                 exclude_on or [], exclude_self, limit, vectorised)
     results: list[DataFrame] = []
     rounds = 0
     last = None
@@ -151,6 +236,7 @@ def nearest_neighbours(
             results.append(found.drop("_k"))
             break
         done = found.filter(F.col("_inner") >= F.col("_k")).select("_qid").distinct()
+        # (for vectorised rounds `_inner` already has the excluded items taken off)
         results.append(found.join(done, "_qid", "left_semi").drop("_k", "_inner"))
         last = found
         pending = cut_lineage(pending.join(done, "_qid", "left_anti"))
@@ -171,9 +257,39 @@ def nearest_neighbours(
 
 
 class _Spec:
-    def __init__(self, cos, block, grid, dim, excl, exclude_on, exclude_self, limit):
+    def __init__(self, cos, block, grid, dim, excl, exclude_on, exclude_self, limit, vectorised=True):
         self.cos, self.block, self.grid, self.dim = cos, block, grid, dim
         self.excl, self.exclude_on, self.exclude_self, self.limit = excl, exclude_on, exclude_self, limit
+        self.vectorised = vectorised
+
+
+def _round_cells(qc: DataFrame, ic: DataFrame, keys: list[str], r: float, s: _Spec) -> DataFrame:
+    """One search round with cells cogrouped and scored by the NumPy kernel.
+
+    A query copied into several cells gets a partial top k from each; the
+    partial lists (at most k per cell) are merged with a window per query,
+    and inner-radius counts are summed (each item sits in exactly one cell).
+    """
+    extra = [c for c in s.exclude_on if c not in keys]
+    q = qc.select(*keys, "_qid", (F.col("_k") + F.col("_kx")).cast("int").alias("_k"), "_qu", "_qvec")
+    it = ic.select(*keys, "_iid", "_iu", "_ivec")
+    schema = "_qid {}, _k int, _iid {}, _score double, _inner long".format(
+        dict(qc.dtypes)["_qid"], dict(ic.dtypes)["_iid"]
+    )
+    part = q.groupBy(*keys).cogroup(it.groupBy(*keys)).applyInPandas(_cell_kernel(r, s.cos, s.exclude_self), schema)
+    part = cut_lineage(part)
+    inner = part.groupBy("_qid").agg(F.sum("_inner").alias("_inner"))
+    meta = qc.select("_qid", "_k", "_kx", *extra).dropDuplicates(["_qid"])
+    cand = part.drop("_k", "_inner").join(meta, "_qid")
+    if s.excl is not None:
+        cand = cand.join(s.excl, [*s.exclude_on, "_iid"], "left_anti")
+    order = F.round("_score", 9).desc() if s.cos else F.round("_score", 9).asc()
+    ranked = cand.withColumn("_rank", F.row_number().over(Window.partitionBy("_qid").orderBy(order, F.col("_iid"))))
+    top = ranked.filter(F.col("_rank") <= F.col("_k")).select("_qid", "_k", "_rank", "_iid", "_score", "_kx")
+    # excluded items may sit inside the inner radius: count them all as excluded
+    return top.join(inner, "_qid", "left").fillna(0, subset=["_inner"]).select(
+        "_qid", "_k", "_rank", "_iid", "_score", (F.col("_inner") - F.col("_kx")).alias("_inner")
+    )
 
 
 def _round(q: DataFrame, it: DataFrame, r: float, final: bool, s: _Spec) -> DataFrame:
@@ -189,7 +305,10 @@ def _round(q: DataFrame, it: DataFrame, r: float, final: bool, s: _Spec) -> Data
             hi = F.floor((F.col("_qu")[d] + r) / w)
             qc = qc.withColumn(f"_c{j}", F.explode(F.sequence(lo, hi)))
         ic = it.select("*", *[F.floor(F.col("_iu")[d] / w).alias(f"_c{j}") for j, d in enumerate(s.grid)])
-        pairs = qc.join(ic, s.block + [f"_c{j}" for j in range(len(s.grid))])
+        keys = s.block + [f"_c{j}" for j in range(len(s.grid))]
+        if s.vectorised:
+            return _round_cells(qc, ic, keys, r, s)
+        pairs = qc.join(ic, keys)
         if s.cos:
             # squared chord distance between unit vectors
             d2 = 2.0 - 2.0 * dot("_qu", "_iu", dim)
