@@ -446,26 +446,32 @@ def _pruned_summary(nodes: list[dict], alpha: float, n_total: float, labels: lis
     """
     by_id = {n["id"]: n for n in nodes}
     children = {n["id"]: (n["leftChild"], n["rightChild"]) for n in nodes if n["leftChild"] >= 0}
+    root = min(by_id)
     collapsed: set[int] = set()
 
     def risk(i):
         n = by_id[i]
         return n["impurity"] * sum(n["impurityStats"]) / n_total
 
-    def subtree(i):
-        if i in collapsed or i not in children:
-            return risk(i), 1
-        (l_, r_) = children[i]
-        rl, nl = subtree(l_)
-        rr, nr = subtree(r_)
-        return rl + rr, nl + nr
-
     while True:
+        # one post-order pass: subtree risk and leaf count of every live internal node
+        sub: dict[int, tuple[float, int]] = {}
+        stack = [(root, False)]
+        while stack:
+            i, seen = stack.pop()
+            if i in collapsed or i not in children:
+                sub[i] = (risk(i), 1)
+                continue
+            if not seen:
+                stack.append((i, True))
+                stack.extend((c, False) for c in children[i])
+                continue
+            (l_, r_) = children[i]
+            sub[i] = (sub[l_][0] + sub[r_][0], sub[l_][1] + sub[r_][1])
         best = None
-        for i in children:
-            if i in collapsed or _has_collapsed_ancestor(i, children, collapsed):
+        for i, (r_sub, leaves) in sub.items():
+            if leaves < 2:
                 continue
-            r_sub, leaves = subtree(i)
             eff = (risk(i) - r_sub) / (leaves - 1)
             if best is None or eff < best[0] - 1e-15:
                 best = (eff, i)
@@ -480,7 +486,6 @@ def _pruned_summary(nodes: list[dict], alpha: float, n_total: float, labels: lis
         walk(children[i][0], out)
         walk(children[i][1], out)
 
-    root = min(by_id)
     leaves: list[int] = []
     walk(root, leaves)
     n_leaves = len(leaves)
@@ -506,15 +511,6 @@ def _pruned_summary(nodes: list[dict], alpha: float, n_total: float, labels: lis
     return 2 * n_leaves - 1, n_leaves, root_feature, sum(f1s) / len(f1s) if f1s else 0.0
 
 
-def _has_collapsed_ancestor(i, children, collapsed):
-    parent = {c: p for p, cs in children.items() for c in cs}
-    while i in parent:
-        i = parent[i]
-        if i in collapsed:
-            return True
-    return False
-
-
 def tree_complexity_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree size, root feature and training macro-F1 for leaf sizes 1, 5, 10, 20 and pruning alphas.
 

@@ -67,3 +67,14 @@ def test_popular_logistic_and_trees(spark, sf001):
     assert len(genre) == genre.track_id.nunique()
     mult = learning.genre_multinomial(spark, sf001).toPandas()
     assert mult.probability.between(0, 1).all() and not math.isnan(mult.probability.sum())
+
+
+def test_tree_complexity_laws(spark, sf0001):
+    rows = {(r.min_leaf, r.alpha): r for r in learning.tree_complexity_sweep(spark, sf0001).collect()}
+    assert len(rows) == 7
+    for r in rows.values():
+        assert r.nodes == 2 * r.leaves - 1
+        assert 0.0 <= r.train_macro_f1 <= 1.0
+        assert (r.root_feature is None) == (r.leaves == 1)
+    sizes = [rows[(1, a)].nodes for a in (0.0, 0.001, 0.01, 0.05)]
+    assert sizes == sorted(sizes, reverse=True)
