@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,41 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def saved_folder(spark: SparkSession, name: str, tables_dir: str, tables: list[str], params: object) -> str:
+    """A folder under the shared checkpoint location for outputs saved by one job.
+
+    The name carries the job, its parameters and the data files of the input
+    tables, so a rewritten table (new part files) or a changed parameter leads
+    to a fresh folder instead of stale results. Listing the files touches no
+    data and works on any file system Spark can read.
+    """
+    files = []
+    for table in tables:
+        try:
+            files += sorted(spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").inputFiles())
+        except Exception as exc:  # an absent optional table leaves the name unchanged
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    key = hashlib.sha1(json.dumps([name, tables_dir.rstrip("/"), files, params], sort_keys=True, default=str).encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/models/{name}-{key}"
+
+
+def saved_output_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a job finished writing `folder`: its completion marker table can be read."""
+    try:
+        spark.read.parquet(f"{folder}/_COMPLETE").schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return False
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the completion marker read by `saved_output_exists` after all outputs are in place."""
+    spark.createDataFrame([("done",)], "state string").write.mode("overwrite").parquet(f"{folder}/_COMPLETE")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and return the reloaded frame."""
     checkpoint_dir(df.sparkSession)
