@@ -50,19 +50,19 @@ def saved_folder(spark: SparkSession, name: str, tables_dir: str, tables: list[s
 
 
 def saved_output_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a job finished writing `folder`: its completion marker table can be read."""
+    """Whether a job finished writing `folder`: its completion marker reads 'done'."""
     try:
-        spark.read.parquet(f"{folder}/_COMPLETE").schema
-        return True
+        row = spark.read.parquet(f"{folder}/_COMPLETE").first()
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return False
+    return row is not None and row["state"] == "done"
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Write the completion marker read by `saved_output_exists` after all outputs are in place."""
-    spark.createDataFrame([("done",)], "state string").write.mode("overwrite").parquet(f"{folder}/_COMPLETE")
+def mark_complete(spark: SparkSession, folder: str, state: str = "done") -> None:
+    """Write the marker read by `saved_output_exists`: 'running' before a job writes, 'done' after."""
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(f"{folder}/_COMPLETE")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
