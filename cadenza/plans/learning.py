@@ -538,3 +538,108 @@ def tree_complexity_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         out, "min_leaf int, alpha double, nodes bigint, leaves bigint, root_feature string, train_macro_f1 double"
     )
+
+
+# ---------------------------------------------------------------- training-size sweeps
+
+
+SWEEP_SHARES = (0.5, 0.6, 0.7, 0.8, 0.9)
+CURVE_SIZES = (0.10, 0.25, 0.40, 0.55, 0.70, 0.85, 1.00)
+CURVE_FOLDS = 3
+CONCURRENT_FITS = 2
+
+
+def _forest_pipeline(params: dict) -> Pipeline:
+    est = RandomForestRegressor(featuresCol="_x", labelCol="popularity", **params, **GROWTH)
+    return Pipeline(stages=[*_imputed_assembler(POPULARITY_FEATURES), est])
+
+
+def _encoded_fit_rows(rows: DataFrame, train: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Train and other rows, with the genre encoding fitted on the train rows only."""
+    from cadenza.plans.modelling import TARGET, apply_target_encoding, target_encoding
+
+    enc = target_encoding(rows.filter(train), "track_genre", TARGET)
+    coded = _as_double(apply_target_encoding(rows, enc, "track_genre", "genre_encoded"), POPULARITY_FEATURES)
+    return coded.filter(train), coded.filter(~train)
+
+
+def _run_concurrently(jobs: list, workers: int) -> list:
+    """Run independent fitting jobs from a few driver threads so their Spark jobs overlap."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
+def train_fraction_sweep(spark: SparkSession, tables_dir: str, forest_params: dict | None = None,
+                         workers: int = CONCURRENT_FITS) -> DataFrame:
+    """Test R-squared of the popularity forest for train shares 0.5 to 0.9.
+
+    Inside each popularity quintile bin, rows in hash order take the first
+    round(share m) places as train and the rest as test, so every share keeps
+    the popularity distribution of the whole table on both sides.
+    """
+    from cadenza.operators.profiling import quantile_bins
+    from cadenza.operators.splits import hash_rank, with_hash
+
+    params = forest_params or FOREST_PARAMS
+    model = _model(spark, tables_dir)
+    binned = quantile_bins(model, "popularity", 5)
+    ranked = hash_rank(with_hash(binned, "track_id"), ["bin"], "h", "track_id")
+    sizes = ranked.groupBy("bin").agg(F.count("*").alias("_m"))
+    rows = cut_lineage(ranked.join(sizes, "bin"))
+
+    def job(share: float):
+        def run():
+            train, test = _encoded_fit_rows(rows, F.col("number") <= F.floor(share * F.col("_m") + 0.5))
+            fitted = _forest_pipeline(params).fit(train)
+            s = E.regression_scores(fitted.transform(test), "popularity", "prediction").first()
+            return share, train.count(), int(s["n"]), float(s["r2"])
+        return run
+
+    out = _run_concurrently([job(s) for s in SWEEP_SHARES], workers)
+    return spark.createDataFrame(out, "train_share double, train_rows bigint, test_rows bigint, test_r2 double")
+
+
+def learning_curve(spark: SparkSession, tables_dir: str, forest_params: dict | None = None,
+                   workers: int = CONCURRENT_FITS) -> DataFrame:
+    """Train and validation R-squared of the popularity forest at seven training sizes over three folds.
+
+    The folds are the hash-ordered five-way folds taken mod 3 inside the
+    hold-out train rows. Every fold uses the same number of training rows at
+    a size, round(size m) with m the smallest fold's training rows, taken in
+    hash order, so the training rows of a fold are nested as the size grows.
+    """
+    from cadenza.operators.splits import folds, hash_rank
+
+    params = forest_params or FOREST_PARAMS
+    model = holdout(_model(spark, tables_dir), "track_id")
+    model = folds(model, "track_id", 5).withColumn("_vfold", (F.col("fold") % CURVE_FOLDS).cast("int"))
+    train_rows = model.filter(F.col("split") == "train")
+    # each row is a training row of the folds it does not validate
+    member = train_rows.withColumn("cv_fold", F.explode(F.filter(
+        F.array(*[F.lit(f) for f in range(CURVE_FOLDS)]), lambda f: f != F.col("_vfold"))))
+    ranked = cut_lineage(hash_rank(member, ["cv_fold"], "h", "track_id", "_pos"))
+    smallest = ranked.groupBy("cv_fold").count().agg(F.min("count")).first()[0]
+    validation = cut_lineage(train_rows)
+
+    def job(size: float, fold: int):
+        def run():
+            n = int(size * smallest + 0.5)
+            fit_rows = ranked.filter((F.col("cv_fold") == fold) & (F.col("_pos") <= n)).drop("cv_fold", "_pos")
+            both = fit_rows.withColumn("_fit", F.lit(True)).unionByName(
+                validation.filter(F.col("_vfold") == fold).withColumn("_fit", F.lit(False)))
+            train, valid = _encoded_fit_rows(both, F.col("_fit"))
+            fitted = _forest_pipeline(params).fit(train)
+            tr = E.regression_scores(fitted.transform(train), "popularity", "prediction").first()
+            va = E.regression_scores(fitted.transform(valid), "popularity", "prediction").first()
+            return size, fold, n, float(tr["r2"]), float(va["r2"])
+        return run
+
+    out = _run_concurrently([job(s, f) for s in CURVE_SIZES for f in range(CURVE_FOLDS)], workers)
+    per_fold = spark.createDataFrame(out, "size double, fold int, rows bigint, train_r2 double, validation_r2 double")
+    return per_fold.groupBy("size").agg(
+        F.first("rows").alias("rows"),
+        F.avg("train_r2").alias("train_r2_mean"), F.stddev_samp("train_r2").alias("train_r2_sd"),
+        F.avg("validation_r2").alias("validation_r2_mean"), F.stddev_samp("validation_r2").alias("validation_r2_sd"),
+    )
