@@ -25,7 +25,10 @@ radius doubling, and an exhaustive last round for queries still unfinished
 after `max_rounds` rounds (isolated points whose k-th neighbour is far away).
 
 The join key is the block plus the grid cell, so a dense region of the space
-splits over many keys; adaptive query execution splits whatever skew is left.
+splits over many keys. A cell that still holds more than `cell_rows` queries
+or items (one genre or one point of the space carrying a large share of the
+rows) is split by hash salts on both sides, so no scoring task grows with the
+skew of the data.
 Each round's result is checkpointed to the shared checkpoint folder, so a
 lost executor only repeats the current round.
 """
@@ -49,6 +52,8 @@ from cadenza.session import cut_lineage
 _FINAL = math.sqrt(2.0)
 _TRACE = False
 _CHUNK = 2048
+# Most queries or items one cogrouped group may hold before the cell is salted.
+_CELL_ROWS = 8192
 
 # The per-cell kernel runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -153,6 +158,7 @@ def nearest_neighbours(
     max_rounds: int = 8,
     approximate: bool = False,
     vectorised: bool = True,
+    cell_rows: int = _CELL_ROWS,
 ) -> DataFrame:
     """For each query row, its k nearest items by cosine similarity or Euclidean distance.
 
@@ -173,7 +179,9 @@ def nearest_neighbours(
         approximate: after `max_rounds`, keep the candidates already found for
             every query that has any, instead of searching exhaustively.
         vectorised: score each grid cell with a NumPy kernel (cogrouped cells)
-            instead of joining pairs row by row; used when nothing is excluded.
+            instead of joining pairs row by row.
+        cell_rows: most queries or items one scored group holds; crowded
+            cells are split into salted groups of about this size.
 
     Returns (query_id, rank, item_id, similarity) for cosine and
     (query_id, rank, item_id, distance) for Euclidean. Ranking uses the score
@@ -218,7 +226,7 @@ def nearest_neighbours(
     it = cut_lineage(it)
     pending = cut_lineage(q)
     spec = _Spec(cos, block, tuple(d for d in grid if d < dim) or tuple(range(min(dim, 4))), dim, excl,
-                 exclude_on or [], exclude_self, limit, vectorised)
+                 exclude_on or [], exclude_self, limit, vectorised, cell_rows)
     results: list[DataFrame] = []
     rounds = 0
     last = None
@@ -257,10 +265,55 @@ def nearest_neighbours(
 
 
 class _Spec:
-    def __init__(self, cos, block, grid, dim, excl, exclude_on, exclude_self, limit, vectorised=True):
+    def __init__(self, cos, block, grid, dim, excl, exclude_on, exclude_self, limit, vectorised=True,
+                 cell_rows=_CELL_ROWS):
         self.cos, self.block, self.grid, self.dim = cos, block, grid, dim
         self.excl, self.exclude_on, self.exclude_self, self.limit = excl, exclude_on, exclude_self, limit
-        self.vectorised = vectorised
+        self.vectorised, self.cell_rows = vectorised, cell_rows
+
+
+def _salt_cells(q: DataFrame, it: DataFrame, keys: list[str], cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Split crowded cells into groups of at most about `cell_rows` queries and items.
+
+    Per cell, queries are hashed into `_sq` salts and items into `_si` salts,
+    with `_sq` and `_si` the cell's query and item counts over `cell_rows`.
+    A query is copied to every item salt of its cell and an item to every
+    query salt, so each (query, item) pair of the cell meets in exactly one
+    group: the per-group top k lists and inner counts merge exactly as the
+    per-cell ones do. Cells below the bound keep one group (both salts 0).
+    """
+    # key columns of the size table are renamed, so joins back to either side stay unambiguous
+    renamed = [f"_h{j}" for j in range(len(keys))]
+    nq = q.groupBy(*keys).agg(F.count("*").alias("_nq")).toDF(*renamed, "_nq")
+    ni = it.groupBy(*keys).agg(F.count("*").alias("_ni"))
+    # null-safe keys: the cogroup groups null block values together
+    cond = [F.col(c).eqNullSafe(F.col(h)) for c, h in zip(keys, renamed)]
+    sizes = ni.join(nq, cond).select(
+        *renamed,
+        F.ceil(F.col("_nq") / cell_rows).cast("int").alias("_sq"),
+        F.ceil(F.col("_ni") / cell_rows).cast("int").alias("_si"),
+    )
+    hot = cut_lineage(sizes.filter((F.col("_sq") > 1) | (F.col("_si") > 1)))
+
+    def attach(df: DataFrame) -> DataFrame:
+        # each side joins its own projection of the table, with fresh column ids
+        own = hot.select(*[F.col(c).alias(c) for c in hot.columns])
+        return df.join(own, cond, "left").select(
+            *df.columns, F.coalesce("_sq", F.lit(1)).alias("_sq"), F.coalesce("_si", F.lit(1)).alias("_si")
+        )
+
+    q = attach(q).select(
+        "*",
+        F.pmod(F.xxhash64("_qid"), F.col("_sq")).cast("int").alias("_sa"),
+        F.explode(F.sequence(F.lit(0), F.col("_si") - 1)).alias("_sb"),
+    ).drop("_sq", "_si")
+    it = attach(it).select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.col("_sq") - 1)).alias("_sa"),
+        F.pmod(F.xxhash64("_iid"), F.col("_si")).cast("int").alias("_sb"),
+    ).drop("_sq", "_si")
+    # fresh column ids per side: both sides may descend from one table
+    return q.toDF(*q.columns), it.toDF(*it.columns)
 
 
 def _round_cells(qc: DataFrame, ic: DataFrame, keys: list[str], r: float, s: _Spec) -> DataFrame:
@@ -269,6 +322,9 @@ def _round_cells(qc: DataFrame, ic: DataFrame, keys: list[str], r: float, s: _Sp
     A query copied into several cells gets a partial top k from each; the
     partial lists (at most k per cell) are merged with a window per query,
     and inner-radius counts are summed (each item sits in exactly one cell).
+    Crowded cells are split by salts first (see `_salt_cells`), so no group
+    holds more than about `cell_rows` queries or items however skewed the
+    vectors are.
     """
     extra = [c for c in s.exclude_on if c not in keys]
     q = qc.select(*keys, "_qid", (F.col("_k") + F.col("_kx")).cast("int").alias("_k"), "_qu", "_qvec")
@@ -276,7 +332,11 @@ def _round_cells(qc: DataFrame, ic: DataFrame, keys: list[str], r: float, s: _Sp
     schema = "_qid {}, _k int, _iid {}, _score double, _inner long".format(
         dict(qc.dtypes)["_qid"], dict(ic.dtypes)["_iid"]
     )
-    part = q.groupBy(*keys).cogroup(it.groupBy(*keys)).applyInPandas(_cell_kernel(r, s.cos, s.exclude_self), schema)
+    q, it = _salt_cells(q, it, keys, s.cell_rows)
+    groups = [*keys, "_sa", "_sb"]
+    part = q.groupBy(*groups).cogroup(it.groupBy(*groups)).applyInPandas(
+        _cell_kernel(r, s.cos, s.exclude_self), schema
+    )
     part = cut_lineage(part)
     inner = part.groupBy("_qid").agg(F.sum("_inner").alias("_inner"))
     meta = qc.select("_qid", "_k", "_kx", *extra).dropDuplicates(["_qid"])
