@@ -41,7 +41,7 @@ def _similar(catalog: DataFrame, block: list[str] | None, approximate: bool = Fa
         block=block,
         exclude_self=True,
         approximate=approximate,
-        max_rounds=1 if approximate else 8,
+        max_rounds=2 if approximate else 8,
     )
     return found.select("seed_id", "rank", F.col("item").alias("track_id"), "similarity")
 
