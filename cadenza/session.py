@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage there so a lost executor only costs the
     current step. The folder must be on storage every executor can reach, so
-    it is never invented here.
+    it is only invented for a session on one machine.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -25,6 +26,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if sc.master.split("[")[0] == "local":
+        # one machine: driver and tasks share its disk
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cadenza-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared folder before running iterative jobs"
     )

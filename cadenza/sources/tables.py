@@ -155,8 +155,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table with its declared schema.
 
     The declared schema is applied by the Parquet reader itself, so column
-    pruning and filter push-down still reach the scan.
+    pruning and filter push-down still reach the scan. Timestamps are UTC, so
+    the session computes dates and hours in UTC.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
