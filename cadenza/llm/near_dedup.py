@@ -200,7 +200,9 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, bands:
             flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(flat))], names=["id", "shingles"])
 
-    wanted = docs.select(row_key("doc_id", "text").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
+    # the ids grow with the corpus, so they are never broadcast
+    near = members.select("id").distinct().hint("merge")
+    wanted = docs.select(row_key("doc_id", "text").alias("id"), "text").join(near, "id", "left_semi")
     full = save_step(wanted.mapInArrow(sets, "id long, shingles array<long>"), "shingles")
     edges = save_step(verified_links(members, full, percent), "links")
     copies = filled.join(same, ["n", "a", "b"]).filter("id != rep").select(F.col("rep").alias("src"), F.col("id").alias("dst"))
