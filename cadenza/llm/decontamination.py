@@ -44,7 +44,11 @@ def _features(words: np.ndarray) -> np.ndarray:
 
 
 def feature_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse frequency of each hashed feature over all words of all documents."""
+    """Inverse passage frequency of each hashed feature, from all words of all documents.
+
+    A word in every passage weighs close to nothing, so passages do not resemble
+    each other by their most common words.
+    """
     small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +60,7 @@ def feature_weights(docs: DataFrame) -> np.ndarray:
     rows = docs.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(FEATURES)
     counts[rows.column("feature").to_numpy()] = rows.column("n").to_numpy()
-    return np.log((counts.sum() + FEATURES) / (counts + 1)).astype(np.float32)
+    return np.log1p(counts.sum() / (2 * HALF) / np.maximum(counts, 1)).astype(np.float32)
 
 
 def benchmark_passages(benchmark: DataFrame) -> DataFrame:
