@@ -8,9 +8,13 @@ repeated keys collapse map-side before the shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import checkpoint_dir
+
 # Title variants: a bracket, hyphen, en dash or em dash, optional blanks, then
 # one of these keywords (remix, remaster, live, acoustic, edit, radio edit,
 # extended, instrumental, karaoke, cover, mix, original mix, vip, club, demo,
@@ -131,11 +135,14 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).count().filter(F.col("count") > 1)
 
 
-def check_unique_key(df: DataFrame, keys: list[str], sample: int = 20) -> None:
-    """Raise with up to `sample` offending keys when a key repeats."""
-    dups = duplicate_keys(df, keys).limit(sample).collect()
-    if dups:
-        raise ValueError(f"repeated key {keys}: {[tuple(r) for r in dups]}")
+def check_unique_key(df: DataFrame, keys: list[str]) -> None:
+    """Raise when a key repeats. All repeated keys are written to a table that the error names."""
+    repeated = duplicate_keys(df, keys)
+    first = repeated.first()
+    if first:
+        path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/repeated-keys/{uuid.uuid4().hex}"
+        repeated.write.parquet(path)
+        raise ValueError(f"repeated key {keys}, such as {tuple(first)}; all of them are in {path}")
 
 
 def lookup_table(df: DataFrame, key: str, value: str, ordinal: str = "ordinal") -> DataFrame:

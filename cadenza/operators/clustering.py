@@ -138,14 +138,14 @@ def davies_bouldin_index(df: DataFrame, label: str, vec: str = "features", dim:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component, by repeated min-label propagation.
 
     `vertices` has `id`; `edges` has `src`, `dst` (both directions). Each round
-    is checkpointed; the job fails if labels still change after `max_rounds`.
+    is checkpointed, and rounds go on until no label changes.
     """
     labels = cut_lineage(vertices.select("id", F.col("id").alias("comp")))
-    for _ in range(max_rounds):
+    while True:
         nbr = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("comp").alias("_m"))
         new = labels.join(nbr.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", F.least(F.col("comp"), F.coalesce(F.col("_m"), F.col("comp"))).alias("comp")
@@ -155,7 +155,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = new
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def dbscan(df: DataFrame, eps: float, min_samples: int, id_col: str = "track_id", vec: str = "features", dim: int = 9) -> DataFrame:

@@ -109,7 +109,7 @@ def run_catalogue_batch(spark: SparkSession, tables_dir: str, out_dir: str, star
             report.append((stage, position, "done", time.monotonic() - started, [f"{root}/{stage}/{t}" for t in tables], None))
         except Exception as exc:  # the failure is reported and stops the run
             failed = True
-            report.append((stage, position, "failed", time.monotonic() - started, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            report.append((stage, position, "failed", time.monotonic() - started, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(
         report, "stage string, position int, status string, seconds double, tables array<string>, error string"
     )

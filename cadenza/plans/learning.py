@@ -8,8 +8,6 @@ instead of refitted when present.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +22,7 @@ from cadenza.operators import evaluation as E
 from cadenza.operators.splits import holdout, stratified_three_way
 from cadenza.plans.catalogue import catalogue_stages, recommendation_catalogue
 from cadenza.plans.modelling import encoded_genres
-from cadenza.session import attach_row, checkpoint_dir, cut_lineage
+from cadenza.session import attach_row, checkpoint_dir, cut_lineage, saved_folder
 from cadenza.sources.tables import AUDIO_FEATURES
 
 CATEGORICAL = ["key", "mode", "time_signature", "explicit", "macro_genre"]
@@ -149,8 +147,7 @@ def id3_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_folder(spark: SparkSession, name: str, tables_dir: str, params: dict) -> str:
     """A folder under the shared checkpoint location named by the model, its data and parameters."""
-    key = hashlib.sha1(json.dumps([name, os.path.abspath(tables_dir), params], sort_keys=True).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_dir(spark), "models", f"{name}-{key}")
+    return saved_folder(spark, name, tables_dir, ["tracks_raw", "genre_map"], params)
 
 
 def fit_or_load(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
@@ -605,30 +602,28 @@ def learning_curve(spark: SparkSession, tables_dir: str, forest_params: dict | N
                    workers: int = CONCURRENT_FITS) -> DataFrame:
     """Train and validation R-squared of the popularity forest at seven training sizes over three folds.
 
-    The folds are the hash-ordered five-way folds taken mod 3 inside the
-    hold-out train rows. Every fold uses the same number of training rows at
-    a size, round(size m) with m the smallest fold's training rows, taken in
-    hash order, so the training rows of a fold are nested as the size grows.
+    The hold-out's train rows are dealt into three folds in hash order. At each
+    size a fold trains on that share of its own training rows, in hash order,
+    so the rows are nested as the size grows and all take part at 1.0. `rows`
+    is the mean over the folds.
     """
     from cadenza.operators.splits import folds, hash_rank
 
     params = forest_params or FOREST_PARAMS
-    model = holdout(_model(spark, tables_dir), "track_id")
-    model = folds(model, "track_id", 5).withColumn("_vfold", (F.col("fold") % CURVE_FOLDS).cast("int"))
-    train_rows = model.filter(F.col("split") == "train")
+    model = holdout(_model(spark, tables_dir), "track_id").filter(F.col("split") == "train")
+    train_rows = cut_lineage(folds(model, "track_id", CURVE_FOLDS, out="_vfold"))
     # each row is a training row of the folds it does not validate
     member = train_rows.withColumn("cv_fold", F.explode(F.filter(
         F.array(*[F.lit(f) for f in range(CURVE_FOLDS)]), lambda f: f != F.col("_vfold"))))
     ranked = cut_lineage(hash_rank(member, ["cv_fold"], "h", "track_id", "_pos"))
-    smallest = ranked.groupBy("cv_fold").count().agg(F.min("count")).first()[0]
-    validation = cut_lineage(train_rows)
+    sizes = {r["cv_fold"]: r["count"] for r in ranked.groupBy("cv_fold").count().collect()}
 
     def job(size: float, fold: int):
         def run():
-            n = int(size * smallest + 0.5)
+            n = int(size * sizes[fold] + 0.5)
             fit_rows = ranked.filter((F.col("cv_fold") == fold) & (F.col("_pos") <= n)).drop("cv_fold", "_pos")
             both = fit_rows.withColumn("_fit", F.lit(True)).unionByName(
-                validation.filter(F.col("_vfold") == fold).withColumn("_fit", F.lit(False)))
+                train_rows.filter(F.col("_vfold") == fold).withColumn("_fit", F.lit(False)))
             train, valid = _encoded_fit_rows(both, F.col("_fit"))
             fitted = _forest_pipeline(params).fit(train)
             tr = E.regression_scores(fitted.transform(train), "popularity", "prediction").first()
@@ -639,7 +634,7 @@ def learning_curve(spark: SparkSession, tables_dir: str, forest_params: dict | N
     out = _run_concurrently([job(s, f) for s in CURVE_SIZES for f in range(CURVE_FOLDS)], workers)
     per_fold = spark.createDataFrame(out, "size double, fold int, rows bigint, train_r2 double, validation_r2 double")
     return per_fold.groupBy("size").agg(
-        F.first("rows").alias("rows"),
+        F.round(F.avg("rows")).cast("long").alias("rows"),
         F.avg("train_r2").alias("train_r2_mean"), F.stddev_samp("train_r2").alias("train_r2_sd"),
         F.avg("validation_r2").alias("validation_r2_mean"), F.stddev_samp("validation_r2").alias("validation_r2_sd"),
     )

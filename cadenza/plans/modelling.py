@@ -221,7 +221,9 @@ def cross_val_predict(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     The normal equations of all rows minus those of fold f give the fit
     without fold f, so all five fits come from one aggregate.
     """
-    rows = folds(linear_rows(spark, tables_dir).drop("split"), "track_id", k)
+    # folds are those of all model rows, complete or not
+    assigned = folds(_model(spark, tables_dir).select("track_id"), "track_id", k).select("track_id", "fold")
+    rows = linear_rows(spark, tables_dir).drop("split").join(assigned, "track_id")
     per_fold = normal_equations(rows, AUDIO_FEATURES, TARGET, group="fold").collect()
     kk = len(AUDIO_FEATURES) + 1
     total = {key: sum((r[key] or 0.0) for r in per_fold) for key in per_fold[0].asDict() if key != "fold"}

@@ -39,17 +39,19 @@ def saved_folder(spark: SparkSession, name: str, tables_dir: str, tables: list[s
     """A folder under the shared checkpoint location for outputs saved by one job.
 
     The name carries the job, its parameters and the data files of the input
-    tables, so a rewritten table (new part files) or a changed parameter leads
-    to a fresh folder instead of stale results. Listing the files touches no
-    data and works on any file system Spark can read.
+    tables with their sizes and times, so a table rewritten in place or a
+    changed parameter leads to a fresh folder instead of stale results.
     """
     files = []
     for table in tables:
         try:
-            files += sorted(spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").inputFiles())
+            read = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
         except Exception as exc:  # an absent optional table leaves the name unchanged
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
+            continue
+        file = read.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files.append(file.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
     key = hashlib.sha1(json.dumps([name, tables_dir.rstrip("/"), files, params], sort_keys=True, default=str).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark).rstrip('/')}/models/{name}-{key}"
 

@@ -37,13 +37,12 @@ def test_learning_curve_sizes(spark, sf0001):
     out = learning.learning_curve(spark, sf0001, SMALL_FOREST).orderBy("size").collect()
     rows = catalogue_stages(spark, sf0001).model.select("track_id").collect()
     ordered = sorted((_h(r["track_id"]), r["track_id"]) for r in rows)
-    fold3 = {t: (i % 5) % 3 for i, (_, t) in enumerate(ordered)}
     train = [t for h, t in ordered if h >= 0.2 * 4294967296.0]
-    smallest = min(sum(1 for t in train if fold3[t] != f) for f in range(3))
+    sizes = [sum(1 for i in range(len(train)) if i % 3 != f) for f in range(3)]
     assert [r["size"] for r in out] == list(learning.CURVE_SIZES)
     for r in out:
-        assert r["rows"] == int(r["size"] * smallest + 0.5)
+        assert r["rows"] == round(sum(math.floor(r["size"] * m + 0.5) for m in sizes) / 3)
         assert r["train_r2_mean"] <= 1 and r["validation_r2_mean"] <= 1
         assert r["train_r2_sd"] >= 0 and r["validation_r2_sd"] >= 0
-    assert out[-1]["rows"] == smallest
+    assert out[-1]["rows"] == round(2 * len(train) / 3)
     assert all(a["rows"] < b["rows"] for a, b in zip(out, out[1:]))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cadenza.plans import modelling
+from cadenza.plans.catalogue import catalogue_stages
 from cadenza.sources.tables import AUDIO_FEATURES
 
 
@@ -66,13 +67,17 @@ def test_repeated_holdout(spark, sf001, rows):
 def test_cross_val_predict(spark, sf001, rows):
     got = modelling.cross_val_predict(spark, sf001).toPandas().set_index("track_id")
     order = rows.assign(h=rows.track_id.map(lambda k: _h(42, k))).sort_values(["h", "track_id"])
-    order["fold"] = np.arange(len(order)) % 5
+    # folds are numbered over all model rows, also those without every feature
+    everyone = sorted((_h(42, r.track_id), r.track_id) for r in catalogue_stages(spark, sf001).model.select("track_id").collect())
+    fold = {track: i % 5 for i, (_, track) in enumerate(everyone)}
+    order["fold"] = order.track_id.map(fold)
     preds = {}
     for f in range(5):
         b = _fit(order[order.fold != f])
         part = order[order.fold == f]
         preds.update(dict(zip(part.track_id, _pred(b, part))))
-    assert len(got) == len(order)
+    assert len(got) == len(order) < len(everyone)
+    assert (got["fold"] == order.set_index("track_id")["fold"].loc[got.index]).all()
     for k, v in preds.items():
         assert got.loc[k, "prediction"] == pytest.approx(v, rel=1e-6, abs=1e-6)
     y = order.set_index("track_id").loc[got.index, "popularity"].to_numpy(float)
