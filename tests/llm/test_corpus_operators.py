@@ -135,7 +135,7 @@ def test_personal_data(spark):
         None,
         "",
         "a" * 50_000 + "@",
-        *[f"my badge number {n}0{n}.{n}.{n}.{n} is lost" for n in range(1, 9)],
+        *[f"my badge number 10{n}.{n}.{n}.{n} is lost" for n in range(1, 9)],
         "my badge number 77-3141-X is lost",
     ]
     got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
