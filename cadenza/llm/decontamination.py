@@ -54,10 +54,10 @@ def feature_weights(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FEATURES, dtype=np.int64)
         for batch in batches:
-            total += np.bincount(_features(hash_words(batch.column(0), True, PUNCTUATION)[0]), minlength=FEATURES)
+            total += np.bincount(_features(hash_words(batch.column(0), strip=PUNCTUATION)[0]), minlength=FEATURES)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["feature", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select(F.lower("text").alias("text")).mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(FEATURES)
     counts[rows.column("feature").to_numpy()] = rows.column("n").to_numpy()
     return np.log1p(counts.sum() / (2 * HALF) / np.maximum(counts, 1)).astype(np.float32)
@@ -68,14 +68,14 @@ def benchmark_passages(benchmark: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, first = hash_words(batch.column(1), True, PUNCTUATION)
+            words, first = hash_words(batch.column(1), strip=PUNCTUATION)
             out = []
             for item, at, to in zip(batch.column(0).to_pylist(), first[:-1], first[1:]):
                 parts = max(1, -(-(to - at) // (2 * HALF)))
                 out += [(item, p.view(np.int64)) for p in np.array_split(words[at:to], parts) if len(p)]
             yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in out], pa.int64()), pa.array([w for _, w in out], pa.list_(pa.int64()))], names=["item_id", "words"])
 
-    return save_step(benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(cut, "item_id long, words array<long>").distinct(), "benchmark-passages")
+    return save_step(benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).mapInArrow(cut, "item_id long, words array<long>").distinct(), "benchmark-passages")
 
 
 def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = 96, rounds: int = 3, seed: int = 11) -> np.ndarray:
@@ -159,7 +159,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules(), ra
         basis = latent_space(part, weights, rank)
         space = docs.sparkSession.sparkContext.broadcast((items, basis, weights))
         earlier = F.col("leaks") if block else F.array().cast(LEAKS)
-        out = append_columns(out, [F.col("text"), earlier], lambda space=space: _finder(space, rules), [("leaks", T.ArrayType(_LEAK))])
+        out = append_columns(out, [F.lower("text"), earlier], lambda space=space: _finder(space, rules), [("leaks", T.ArrayType(_LEAK))])
     return out
 
 
@@ -174,7 +174,7 @@ def _finder(space, rules: Rules):
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
 
     def run(texts: pa.Array, earlier: pa.Array) -> list[pa.Array]:
-        words, first = hash_words(texts, True, PUNCTUATION)
+        words, first = hash_words(texts, strip=PUNCTUATION)
         found: list[dict] = [{x["item_id"]: x for x in e} for e in earlier.to_pylist()]
         sums, norms, starts, owner = _half_sums(words, first, basis, weights)
         joined = np.concatenate([owner[1:] == owner[:-1], [False]])[: len(owner)]

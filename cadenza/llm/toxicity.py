@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -129,6 +130,17 @@ def _stems(text: str | None, shortest: int, longest: int) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in range(shortest, min(longest, len(w) - 1) + 1)}
 
 
+def _marks(text: str | None, count: int = 4) -> list[int]:
+    """The smallest checksums of the text's three-word runs; near copies share some of them."""
+    words = (text or "").lower().split()
+    return sorted({zlib.crc32(" ".join(words[i : i + 3]).encode()) for i in range(max(1, len(words) - 2))})[:count]
+
+
+def _same_word(a: str, b: str) -> bool:
+    a, b = a.rstrip("*"), b.rstrip("*")
+    return a.startswith(b) or b.startswith(a)
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, rounds: int = 50) -> np.ndarray:
     """Ridge logistic regression by Newton steps; the first weight is the intercept."""
     x = np.hstack([np.ones((len(x), 1)), x])
@@ -146,6 +158,7 @@ def fit_toxicity(
     labelled: DataFrame,
     max_rows: int = 16_000,
     min_documents: int = 4,
+    min_support: int = 8,
     min_odds: float = 12.0,
     max_candidates: int = 20_000,
     base: Lexicon = Lexicon(),
@@ -156,8 +169,10 @@ def fit_toxicity(
     Words and stems are counted by document in Spark; those at least `min_odds`
     times likelier in toxic documents are candidates. The lexicon then takes,
     again and again, the candidate that explains most toxic documents still
-    unexplained, so words that only accompany insults are left out. Rows
-    without a label are ignored. Without toxic rows nothing is learned and
+    unexplained, so words that only accompany insults are left out. Candidates
+    in at least `min_support` toxic documents join it too. Of toxic near copies
+    one takes part in this choice, so words of a much copied text do not pass
+    for insults. Rows without a label are ignored. Without toxic rows nothing is learned and
     every score is low.
     """
     shortest, longest = 3, 8
@@ -181,10 +196,16 @@ def fit_toxicity(
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"stems": [sorted(_stems(t, shortest, longest) & weight.keys()) for t in batch["text"]]})
-
-    left = [set(r["stems"]) for r in sample.filter("label > 0").select("text").mapInPandas(explain, "stems array<string>").toLocalIterator()]
+            yield pd.DataFrame({"stems": [sorted(_stems(t, shortest, longest) & weight.keys()) for t in batch["text"]], "marks": [_marks(t) for t in batch["text"]]})
+
+    documents: list[set[str]] = []
+    seen_marks: set[int] = set()
+    for r in sample.filter("label > 0").select("text").mapInPandas(explain, "stems array<string>, marks array<long>").toLocalIterator():
+        if seen_marks.isdisjoint(r["marks"]):
+            documents.append(set(r["stems"]))
+        seen_marks.update(r["marks"])
     insults: dict[str, float] = {}
+    left = documents
     while left:
         gains = Counter(s for stems in left for s in stems)
         best = max(gains, key=lambda s: (gains[s] * weight[s], len(s), s), default=None)
@@ -192,6 +213,10 @@ def fit_toxicity(
             break
         insults[best] = weight[best] / 4
         left = [stems for stems in left if best not in stems]
+    support = Counter(s for stems in documents for s in stems)
+    for stem in sorted((s for s in support if support[s] >= min_support), key=lambda s: (support[s] * weight[s], len(s), s), reverse=True):
+        if not any(_same_word(stem, known) for known in insults):
+            insults[stem] = weight[stem] / 4
     lexicon = Lexicon(insults, base.threats, base.targets, base.negations, base.reports)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
