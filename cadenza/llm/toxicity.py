@@ -30,6 +30,8 @@ from cadenza.llm.frames import append_columns, save_step, table
 INSULT, THREAT, TARGET, NEGATION, REPORT = "ihtnr"
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 END = frozenset(".!?;\n")
+#: Labelled rows that a model is fitted on, at most.
+MAX_ROWS = 16_000
 
 #: arcs: (state, symbol) -> (next state, factor on the symbol's weight); a missing arc keeps the state at factor 1.
 Transducer = dict[tuple[int, str], tuple[int, float]]
@@ -156,7 +158,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, rounds: int = 5
 
 def fit_toxicity(
     labelled: DataFrame,
-    max_rows: int = 16_000,
+    max_rows: int = MAX_ROWS,
     min_documents: int = 4,
     min_support: int = 8,
     min_odds: float = 12.0,
@@ -251,10 +253,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return score_toxicity(packed, model).filter(F.col(mark) < threshold).select("row.*")
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts that are not held out: those whose id's checksum does not divide by five."""
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Labelled texts (text, label) that are not held out: those whose id's checksum does not divide by five.
+
+    Of more than `max_rows` labelled ids, those with the smallest hashes are
+    taken. They are chosen before any text is read, so no text is shuffled and
+    the broadcast list of ids is bounded.
+    """
     marks = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(marks.filter(~held_out("doc_id")), "doc_id").select("text", "label")
+    known = marks.filter(~held_out("doc_id")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def held_out(doc_id: str):
