@@ -111,17 +111,22 @@ def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = 96, round
     return basis
 
 
-def ordered_share(item: np.ndarray, text: np.ndarray) -> float:
-    """Length of the longest common subsequence as a part of the item's length; one bit stands for each item word."""
+def word_places(item: list[int]) -> dict[int, int]:
+    """Where each word stands in the item: bit i is set for place i."""
     places: dict[int, int] = {}
-    for i, w in enumerate(item.tolist()):
+    for i, w in enumerate(item):
         places[w] = places.get(w, 0) | 1 << i
-    full = (1 << len(item)) - 1
+    return places
+
+
+def ordered_share(places: dict[int, int], length: int, text: list[int]) -> float:
+    """Length of the longest common subsequence of item and text as a part of the item's length."""
+    full = (1 << length) - 1
     row = full
-    for w in text.tolist():
+    for w in text:
         if hit := row & places.get(w, 0):
             row = ((row + hit) | (row - hit)) & full
-    return (len(item) - row.bit_count()) / len(item)
+    return (length - row.bit_count()) / length
 
 
 def _half_sums(words: np.ndarray, first: np.ndarray, basis: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -172,6 +177,9 @@ def _finder(space, rules: Rules):
     for i, (_, words) in enumerate(items):
         latent[i] = weights[_features(words)] @ basis[_features(words)]
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
+    sought = [words.tolist() for _, words in items]
+    places = [word_places(words) for words in sought]
+    least = min(rules.share, rules.share_with_answer)
 
     def run(texts: pa.Array, earlier: pa.Array) -> list[pa.Array]:
         words, first = hash_words(texts, strip=PUNCTUATION)
@@ -184,11 +192,17 @@ def _finder(space, rules: Rules):
             both = sums[part] + sums[after[part]] * joined[part, None]
             norm = np.sqrt(norms[part] + norms[after[part]] * joined[part])
             cosine = both @ latent.T / np.maximum(norm, 1e-6)[:, None]
-            for p, i in zip(*np.nonzero(cosine >= rules.cosine)):
-                text, (item, sought) = int(owner[at + p]), items[i]
-                region = words[max(first[text], starts[at + p] - HALF) : min(first[text + 1], starts[at + p] + 3 * HALF)]
-                share = ordered_share(sought, region)
-                answer = bool(np.isin(sought[-rules.answer_words :], region).all())
+            last = -1
+            for p, i in np.argwhere(cosine >= rules.cosine).tolist():
+                text, item, length = int(owner[at + p]), items[i][0], len(sought[i])
+                if p != last:
+                    region = words[max(first[text], starts[at + p] - HALF) : min(first[text + 1], starts[at + p] + 3 * HALF)].tolist()
+                    there, last = set(region), p
+                # words that are there in any order bound those in the same order
+                if sum(map(there.__contains__, sought[i])) < least * length:
+                    continue
+                share = ordered_share(places[i], length, region)
+                answer = there.issuperset(sought[i][-rules.answer_words :])
                 if share >= rules.share or answer and share >= rules.share_with_answer:
                     if share > found[text].get(item, {"share": 0.0})["share"]:
                         found[text][item] = {"item_id": item, "cosine": float(cosine[p, i]), "share": share, "answer": answer}

@@ -12,7 +12,8 @@ import pyarrow as pa
 
 #: An odd multiplier; with random byte values below it gives the polynomial word hash.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = 1 << 22
+#: Bytes hashed at a time; small enough for the tables of powers to stay in the processor cache.
+_CHUNK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
