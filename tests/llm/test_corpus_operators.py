@@ -197,6 +197,26 @@ def test_benchmark_leaks(spark, corpus):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_benchmark_leaks_in_capitals_beyond_ascii(spark):
+    passage = " ".join(f"é{a}ñ{b}ü" for a, b in itertools.product("abcd", "efgh"))
+    docs = spark.createDataFrame([(1, f"start {passage.upper()} end"), (2, "start end")], "doc_id long, text string")
+    marked = decontamination.mark_leaks(docs, spark.createDataFrame([(5, passage)], "item_id long, text string"), rank=2)
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in marked.collect()} == {1: [5], 2: []}
+
+
+def test_ordered_share_is_the_longest_common_subsequence():
+    def longest(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = list(itertools.accumulate(range(len(b)), lambda left, j, row=row, x=x: max(left, row[j + 1], (row[j] + 1) * (x == b[j])), initial=0))
+        return row[-1]
+
+    rng = random.Random(4)
+    for _ in range(200):
+        item, text = (rng.choices(range(6), k=rng.randint(1, 30)) for _ in range(2))
+        assert decontamination.ordered_share(decontamination.word_places(item), len(item), text) == longest(item, text) / len(item)
+
+
 def test_revisits(spark):
     # a made-up crawl: record, url, second, status, headers
     rows = [
@@ -258,6 +278,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert right >= 0.98 * len(out)
 
 
+def test_insults_that_accompany_others_are_learned_but_copied_words_are_not(spark):
+    # made-up labels: "zorv" is in every toxic text and "quix" in half; one toxic text has 30 copies
+    rng = random.Random(6)
+    words = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(30))
+    rows = [(f"{words()} zorv {'quix ' * (i % 2)}", 1) for i in range(40)] + [(words(), 0) for _ in range(300)]
+    rows += [(f"{words()} zorv plimbo", 1)] * 30
+    insults = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int")).lexicon.insults
+    starts = {w.rstrip("*") for w in insults}
+    assert any("quix".startswith(w) for w in starts) and not any("plimbo".startswith(w) for w in starts)
+
+
 def test_empty_tables(spark, corpus):
     none = corpus[1].limit(0)
     benchmark = spark.createDataFrame([(1, "some words here")], "item_id long, text string")
