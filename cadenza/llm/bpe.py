@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -103,13 +103,8 @@ def _gather(flat: np.ndarray, offsets: np.ndarray, take: np.ndarray) -> tuple[np
     return flat[np.repeat(offsets[:-1][take] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, max_words: int = 200_000) -> DataFrame:
-    """`docs` with `token_ids`, the ids of every whole text; all other columns stay.
-
-    Ids equal those of the tokenizer itself without added special tokens; a
-    special token's string in a text is that token. Null counts as empty.
-    """
-    definition = _read(tokenizer_path)
+def _encoding(docs: DataFrame, definition: str, max_words: int) -> tuple[list[Column], Callable]:
+    """The columns that encoding reads, and what makes a task's function from them to ids."""
     special = _special(definition)
     known = docs.sparkSession.sparkContext.broadcast(word_table(docs, definition, max_words))
     text = F.coalesce("text", F.lit(""))
@@ -140,16 +135,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, max_words: int = 200_000)
 
         return run
 
-    return append_columns(docs, [split_words(text, special), F.when(text.rlike(special), text)], make, [("token_ids", T.ArrayType(T.IntegerType()))])
+    return [split_words(text, special), F.when(text.rlike(special), text)], make
 
 
-def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """`encoded` with `decoded`, the text that `token_ids` stand for; null ids give an empty text.
-
-    The vocabulary, whose size is fixed, is the small side of the join from ids
-    to pieces. Bytes that are no UTF-8 become replacement characters.
-    """
-    table_ = encoded.sparkSession.sparkContext.broadcast(pieces(_read(tokenizer_path)))
+def _decoding(spark: SparkSession, definition: str) -> Callable:
+    """What makes a task's function from ids to texts. The vocabulary's size is fixed, so it is broadcast."""
+    table_ = spark.sparkContext.broadcast(pieces(definition))
 
     def make():
         found = pa.array(table_.value, pa.binary())
@@ -163,7 +154,51 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
         return run
 
-    return append_columns(encoded, [F.col("token_ids")], make, [("decoded", T.StringType())])
+    return make
+
+
+_IDS, _DECODED = ("token_ids", T.ArrayType(T.IntegerType())), ("decoded", T.StringType())
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, max_words: int = 200_000) -> DataFrame:
+    """`docs` with `token_ids`, the ids of every whole text; all other columns stay.
+
+    Ids equal those of the tokenizer itself without added special tokens; a
+    special token's string in a text is that token. Null counts as empty.
+    """
+    inputs, make = _encoding(docs, _read(tokenizer_path), max_words)
+    return append_columns(docs, inputs, make, [_IDS])
+
+
+def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encoded` with `decoded`, the text that `token_ids` stand for; null ids give an empty text.
+
+    The vocabulary is the small side of the join from ids to pieces. Bytes that
+    are no UTF-8 become replacement characters.
+    """
+    return append_columns(encoded, [F.col("token_ids")], _decoding(encoded.sparkSession, _read(tokenizer_path)), [_DECODED])
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, max_words: int = 200_000) -> DataFrame:
+    """`docs` with `token_ids` and with `decoded`, the text read back from these ids.
+
+    The result is that of `encode_texts` and `decode_ids`. Both run in one
+    Python worker, where two steps would keep two workers per task.
+    """
+    definition = _read(tokenizer_path)
+    inputs, encoder = _encoding(docs, definition, max_words)
+    decoder = _decoding(docs.sparkSession, definition)
+
+    def make():
+        encode, decode = encoder(), decoder()
+
+        def run(*columns: pa.Array) -> list[pa.Array]:
+            ids = encode(*columns)
+            return [*ids, *decode(*ids)]
+
+        return run
+
+    return append_columns(docs, inputs, make, [_IDS, _DECODED])
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -172,8 +207,7 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_path: str | No
     The default file is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return decode_ids(encoded, path).select(
+    return encode_and_decode(table(spark, tables_dir, "documents").select("doc_id", "text"), path).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

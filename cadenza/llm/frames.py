@@ -51,9 +51,13 @@ def append_columns(df: DataFrame, inputs: list[Column], make: Callable[[], Calla
     schema = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(kept)] + [T.StructField(f"a{i}", t) for i, (_, t) in enumerate(added)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = make()
+        compute, columns, batch = make(), None, None
         for batch in batches:
             columns = [*batch.columns[: len(kept)], *compute(*batch.columns[len(kept) :])]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        del columns, batch
+        # the worker goes on to other tasks: give back what this one no longer uses
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return packed.mapInArrow(run, schema).toDF(*[f.name for f in kept], *[n for n, _ in added])

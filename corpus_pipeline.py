@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.bpe import decode_ids, encode_texts
+from cadenza.llm.bpe import encode_and_decode
 from cadenza.llm.decontamination import drop_leaks
 from cadenza.llm.exact_dedup import drop_copies
 from cadenza.llm.frames import save_step, table
@@ -44,7 +44,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token_ids, n_tokens and whether decoding gives the text back. TOKENIZER_DIR names the tokenizer's folder."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(docs, path), path)
+    decoded = encode_and_decode(docs, path)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.withColumn("n_tokens", F.size("token_ids")).withColumn("round_trip", same).drop("decoded")
 

@@ -175,7 +175,8 @@ def test_tokens_equal_the_tokenizer(spark, corpus, most):
     texts = [*corpus[0].values(), "a <|endoftext|> b  \n", "it's 12x   y \x85\x1c", "\U0001fae8 Ᲊ"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     tokenizer = Tokenizer.from_file(path)
-    for r in bpe.decode_ids(bpe.encode_texts(docs, path, most), path).collect():
+    steps, at_once = bpe.decode_ids(bpe.encode_texts(docs, path, most), path), bpe.encode_and_decode(docs, path, most)
+    for r in steps.unionByName(at_once).collect():
         ids = tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.token_ids == ids
         assert r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
