@@ -1,11 +1,11 @@
-"""Literal substring search of many queries against catalogue text, through an n-gram index.
-
-A query of length L >= 3 can only be contained in a text that holds every
-distinct 3-gram of the query; shorter queries are themselves a 1- or 2-gram.
-The catalogue is indexed once as (gram, item) rows, each distinct query is
-split the same way, and the equi-join on the gram yields candidates that are
-then verified with a literal `contains`. Queries are de-duplicated first, so
-a popular query is answered once. The empty query matches every item.
+"""Literal substring search of many queries against catalogue text, through the rarest piece of each query.
+
+A text that contains a query contains each of its 3-letter pieces; a shorter
+query is its own only piece. Only pieces that some query uses are looked up in
+the texts. Each query is then joined on the piece that the fewest items hold,
+and the few candidates are checked with a literal `contains`. Queries are
+de-duplicated first, so a popular query is answered once. The empty query
+matches every item.
 """
 
 from __future__ import annotations
@@ -24,20 +24,9 @@ def _grams(text: Column, n: int) -> Column:
 
 
 def gram_index(items: DataFrame, item_id: str, texts: list[str]) -> DataFrame:
-    """(gram, n, item) rows for every distinct 1-, 2- and 3-gram of the lower-cased texts."""
-    parts = []
-    for t in texts:
-        low = F.lower(F.col(t))
-        for n in (1, 2, GRAM):
-            parts.append(
-                items.select(F.col(item_id).alias("item"), F.explode(_grams(low, n)).alias("gram")).withColumn(
-                    "n", F.lit(n)
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """(gram, item) rows for every distinct 1-, 2- and 3-letter piece of the lower-cased texts."""
+    pieces = [F.coalesce(_grams(F.lower(F.col(t)), n), F.array().cast("array<string>")) for t in texts for n in range(1, GRAM + 1)]
+    return items.select(F.col(item_id).alias("item"), F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("gram"))
 
 
 def substring_matches(queries: DataFrame, items: DataFrame, item_id: str, texts: list[str], q: str = "q") -> DataFrame:
@@ -46,30 +35,19 @@ def substring_matches(queries: DataFrame, items: DataFrame, item_id: str, texts:
     `queries` holds a column `q` of already normalised query strings.
     """
     distinct_q = queries.select(q).filter(F.col(q).isNotNull()).distinct()
-    qlen = F.length(F.col(q))
-    index = gram_index(items, item_id, texts)
-
-    short = distinct_q.filter((qlen > 0) & (qlen < GRAM)).select(q, F.col(q).alias("gram"), qlen.alias("n"))
-    short_hits = short.join(index, ["gram", "n"]).select(q, "item").distinct()
-
-    longq = distinct_q.filter(qlen >= GRAM).select(q, F.explode(_grams(F.col(q), GRAM)).alias("gram"))
-    need = distinct_q.filter(qlen >= GRAM).select(q, F.size(_grams(F.col(q), GRAM)).alias("_need"))
-    cand = (
-        longq.join(index.filter(F.col("n") == GRAM).select("gram", "item"), "gram")
-        .groupBy(q, "item")
-        .agg(F.count("*").alias("_have"))
-        .join(need, q)
-        .filter(F.col("_have") == F.col("_need"))
-        .select(q, "item")
-    )
-    # the empty query matches every item: an equi-join on q = '' keeps this a keyed join
-    empty = distinct_q.filter(qlen == 0)
-    everything = items.select(F.lit("").alias(q), F.col(item_id).alias("item")).join(empty, q, "left_semi")
-
-    hits = short_hits.unionByName(cand).unionByName(everything)
-    text_cols = items.select(F.col(item_id).alias("item"), *texts)
+    own = F.when(F.length(q) < GRAM, F.array(q)).otherwise(_grams(F.col(q), GRAM))
+    wanted = distinct_q.filter(F.length(q) > 0).select(q, F.explode(own).alias("gram"))
+    index = gram_index(items, item_id, texts).join(wanted.select("gram").distinct(), "gram", "left_semi")
+    held = index.groupBy("gram").agg(F.count("*").alias("items"))
+    # a piece that no item holds is the rarest of all: its query has no match
+    rarest = wanted.join(held, "gram", "left").groupBy(q).agg(F.min(F.struct(F.coalesce("items", F.lit(0)), "gram")).alias("best"))
+    hits = rarest.select(q, F.col("best.gram").alias("gram")).join(index, "gram").select(q, "item")
     found = F.lit(False)
     for t in texts:
         found = found | F.coalesce(F.lower(F.col(t)).contains(F.col(q)), F.lit(False))
-    verified = hits.join(text_cols, "item").filter(found)
-    return verified.select(q, F.col("item").alias(item_id))
+    verified = hits.join(items.select(F.col(item_id).alias("item"), *texts), "item").filter(found).select(q, F.col("item").alias(item_id))
+    # the distinct queries hold the empty one at most once, so this side is one row
+    empty = F.broadcast(distinct_q.filter(F.length(q) == 0))
+    some_text = F.coalesce(*texts).isNotNull()
+    everything = items.filter(some_text).select(F.lit("").alias(q), item_id).join(empty, q, "left_semi")
+    return verified.unionByName(everything)

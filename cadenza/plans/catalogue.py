@@ -209,19 +209,17 @@ def cleaning_funnel(raw: DataFrame, genre_map: DataFrame) -> DataFrame:
 def scaling_stats(catalog: DataFrame, cols: list[str] = AUDIO_FEATURES) -> DataFrame:
     """Mean and population deviation of each feature; a deviation of 0 becomes 1.
 
-    One row, feature by feature, so it can be saved and reused by later queries.
+    All come from one pass; one row per feature, so they can be saved and reused by later queries.
     """
-    rows = None
-    for i, c in enumerate(cols):
-        sd = F.stddev_pop(c)
-        r = catalog.agg(
-            F.lit(i).alias("position"),
-            F.lit(c).alias("feature"),
-            F.avg(c).alias("mean"),
-            F.when(sd == 0, F.lit(1.0)).otherwise(sd).alias("sd"),
+    one = catalog.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("sd")).alias(f"s{i}") for i, c in enumerate(cols)])
+    rows = [
+        F.struct(
+            F.lit(i).alias("position"), F.lit(c).alias("feature"), F.col(f"s{i}.mean").alias("mean"),
+            F.when(F.col(f"s{i}.sd") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}.sd")).alias("sd"),
         )
-        rows = r if rows is None else rows.unionByName(r)
-    return rows
+        for i, c in enumerate(cols)
+    ]
+    return one.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
 def fitted_scaling(stats: DataFrame) -> dict[str, tuple[float, float]]:
