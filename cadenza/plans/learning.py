@@ -254,8 +254,9 @@ def popularity_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Tree-growth memory and node-id caching only change how MLlib schedules the
 # work (fewer passes per tree), not the fitted model.
 GROWTH = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
-FOREST_PARAMS = {"numTrees": 300, "maxDepth": 30, "seed": 42}
-BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 8, "seed": 42}
+# At least 20 rows per leaf, as in the single trees: smaller leaves only learn noise.
+FOREST_PARAMS = {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 20, "seed": 42}
+BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 8, "minInstancesPerNode": 20, "seed": 42}
 
 
 def _popularity_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +264,9 @@ def _popularity_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popularity_model(spark: SparkSession, tables_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
-    rows = _as_double(_popularity_frame(spark, tables_dir), POPULARITY_FEATURES)
+    # fitting passes over the table many times, so it is computed once
+    frame = _popularity_frame(spark, tables_dir).select("track_id", "split", "popularity", *POPULARITY_FEATURES)
+    rows = cut_lineage(_as_double(frame, POPULARITY_FEATURES))
     if kind == "forest":
         est = RandomForestRegressor(featuresCol="_x", labelCol="popularity", **FOREST_PARAMS, **GROWTH)
         params = FOREST_PARAMS
@@ -278,8 +281,9 @@ def popularity_model(spark: SparkSession, tables_dir: str, kind: str) -> tuple[P
 def popularity_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest and boosted-tree models of popularity: test RMSE, MAE, R-squared and test size."""
     parts = []
-    for kind in ("forest", "boosted"):
-        model, rows = popularity_model(spark, tables_dir, kind)
+    kinds = ("forest", "boosted")
+    fitted = _run_concurrently([lambda kind=kind: popularity_model(spark, tables_dir, kind) for kind in kinds], len(kinds))
+    for kind, (model, rows) in zip(kinds, fitted):
         scored = model.transform(rows.filter(F.col("split") == "test"))
         s = E.regression_scores(scored, "popularity", "prediction")
         parts.append(s.select(F.lit(kind).alias("model"), F.explode(F.array(
@@ -303,7 +307,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).select("model", "rank", "feature", "importance")
 
 
-MACRO_FOREST_PARAMS = {"numTrees": 300, "maxDepth": 30, "seed": 42}
+MACRO_FOREST_PARAMS = {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 20, "seed": 42}
 
 
 def macro_forest(spark: SparkSession, tables_dir: str) -> PipelineModel:
@@ -367,6 +371,9 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- validation schemes
 
+#: Single trees and logistic models are small, so more of them are fitted side by side than forests.
+CONCURRENT_SMALL_FITS = 6
+
 
 def _classifier_pipeline(kind: str, n_train: int) -> Pipeline:
     """Median imputation and standardisation fitted inside the training part, then the model."""
@@ -398,37 +405,30 @@ def imputed_model_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     indexer = StringIndexer(inputCol="macro_genre", outputCol="_label", stringOrderType="alphabetAsc").fit(base)
     data = indexer.transform(base)
     strat = stratified_three_way(data, "track_id", "macro_genre")
-    data = folds(strat, "track_id", 5, stratum="macro_genre", out="strat_fold").persist()
-    parts: dict[str, list[tuple[DataFrame, DataFrame]]] = {
-        "holdout": [(data.filter(F.col("split") != "test"), data.filter(F.col("split") == "test"))],
-        "repeated": [],
-        "cv": [],
-    }
-    for s in range(10):
-        is_test = seeded_hash(s, "track_id") < 1073741824
-        parts["repeated"].append((data.filter(~is_test), data.filter(is_test)))
-    results = []
-    for kind in ("tree", "logistic"):
-        for scheme, splits in parts.items():
-            if scheme == "cv":
-                pooled = None
-                for f in range(5):
-                    train, test = data.filter(F.col("strat_fold") != f), data.filter(F.col("strat_fold") == f)
-                    pred = _classifier_pipeline(kind, train.count()).fit(train).transform(test).select("_label", "prediction")
-                    pooled = pred if pooled is None else pooled.unionByName(pred)
-                scores = [E.classification_scores(pooled, "_label", "prediction").first()]
-            else:
-                scores = []
-                for train, test in splits:
-                    pred = _classifier_pipeline(kind, train.count()).fit(train).transform(test)
-                    scores.append(E.classification_scores(pred, "_label", "prediction").first())
-            for metric in ("accuracy", "macro_f1", "kappa"):
-                vals = [float(r[metric]) for r in scores]
-                mean = sum(vals) / len(vals)
-                sd = None if len(vals) < 2 else (sum((v - mean) ** 2 for v in vals) / (len(vals) - 1)) ** 0.5
-                results.append((kind, scheme, metric, mean, sd, len(vals)))
-    data.unpersist()
-    return spark.createDataFrame(results, "model string, scheme string, metric string, mean double, sd double, repeats int")
+    data = folds(strat, "track_id", 5, stratum="macro_genre", out="strat_fold")
+    data = cut_lineage(data.select("track_id", "_label", "split", "strat_fold", *AUDIO_FEATURES))
+    # (scheme, repeat, test rows); the folds' predictions are pooled into one repeat
+    parts = [("holdout", 0, F.col("split") == "test")]
+    parts += [("repeated", s, seeded_hash(s, "track_id") < 1073741824) for s in range(10)]
+    parts += [("cv", 0, F.col("strat_fold") == f) for f in range(5)]
+
+    def job(kind: str, scheme: str, repeat: int, is_test: F.Column):
+        def run():
+            train = data.filter(~is_test)
+            pred = _classifier_pipeline(kind, train.count()).fit(train).transform(data.filter(is_test))
+            # one row per pair of genres at most
+            cells = pred.groupBy("_label", "prediction").count().collect()
+            return [(kind, scheme, repeat, r["_label"], r["prediction"], r["count"]) for r in cells]
+        return run
+
+    jobs = [job(kind, *part) for kind in ("tree", "logistic") for part in parts]
+    cells = [c for found in _run_concurrently(jobs, CONCURRENT_SMALL_FITS) for c in found]
+    counts = spark.createDataFrame(cells, "model string, scheme string, repeat int, actual double, predicted double, n long")
+    scores = E.scores_of_counts(counts, ["model", "scheme", "repeat"], "actual", "predicted", "n")
+    long = scores.unpivot(["model", "scheme", "repeat"], ["accuracy", "macro_f1", "kappa"], "metric", "value")
+    return long.groupBy("model", "scheme", "metric").agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.count("*").cast("int").alias("repeats")
+    )
 
 
 # ---------------------------------------------------------------- cost-complexity pruning

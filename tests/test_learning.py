@@ -78,3 +78,13 @@ def test_tree_complexity_laws(spark, sf0001):
         assert (r.root_feature is None) == (r.leaves == 1)
     sizes = [rows[(1, a)].nodes for a in (0.0, 0.001, 0.01, 0.05)]
     assert sizes == sorted(sizes, reverse=True)
+
+
+def test_scores_of_counts_equal_scores_of_rows(spark):
+    from cadenza.operators.evaluation import classification_scores, scores_of_counts
+
+    rows = spark.createDataFrame([(0.0, 0.0)] * 5 + [(0.0, 1.0)] * 2 + [(1.0, 1.0)] * 3 + [(2.0, 0.0)] + [(1.0, 3.0)], "a double, p double")
+    cells = rows.groupBy("a", "p").count().selectExpr("'x' AS g", "*")
+    got, expected = scores_of_counts(cells, ["g"], "a", "p", "count").first(), classification_scores(rows, "a", "p").first()
+    for metric in ("accuracy", "macro_f1", "kappa"):
+        assert abs(got[metric] - expected[metric]) < 1e-12
