@@ -3,7 +3,9 @@
 A randomised SVD of the benchmark's TF-IDF passages, computed with Spark as
 subspace iteration, gives a small space. Every passage of every document is
 projected into it, and passages with enough cosine similarity to a benchmark
-passage are candidates. A candidate counts when a large part of the benchmark
+passage are candidates. The space keeps less of each passage as the benchmark
+grows, so an index of the benchmark's rarest words adds every passage that holds
+enough of them to count. A candidate counts when a large part of the benchmark
 passage's words follows in the same order, or a smaller part together with the
 passage's ending, which holds the answer.
 """
@@ -25,13 +27,20 @@ from cadenza.llm.words import hash_words
 FEATURES = 1 << 14
 #: Words in half a passage; passages overlap by one half.
 HALF = 32
+#: Bits of a word's hash that the index of rare words tells apart.
+INDEX_BITS = 20
+#: Rare words that a text must share with a benchmark passage to be compared with it.
+RARE_WORDS = 4
 PUNCTUATION = b".,;:!?\"()[]{}|*%$#&"
 LEAKS = "array<struct<item_id:bigint,cosine:double,share:double,answer:boolean>>"
 
 
 @dataclass(frozen=True)
 class Rules:
-    """What counts as a leak. `share` is the part of a benchmark passage's words found in order."""
+    """What counts as a leak. `share` is the part of a benchmark passage's words found in order.
+
+    `cosine` only chooses what to compare; passages below it are found by their words.
+    """
 
     cosine: float = 0.2
     share: float = 0.8
@@ -129,6 +138,54 @@ def ordered_share(places: dict[int, int], length: int, text: list[int]) -> float
     return (length - row.bit_count()) / length
 
 
+class RareWords:
+    """Which benchmark passages may have at least the part `least` of their words in a text.
+
+    Such a text lacks at most the rest of the words. So of any selection that has
+    `RARE_WORDS` more words than may be lacking, it holds that many at least. The
+    rarest words are selected, as few other texts have them. Words with equal
+    index bits count as equal, which can add passages but never lose one.
+    """
+
+    def __init__(self, passages: list[np.ndarray], weights: np.ndarray, least: float):
+        self.enough = np.zeros(len(passages), dtype=np.int16)
+        chosen = [np.zeros(0, dtype=np.int64)]
+        for i, words in enumerate(passages):
+            needed = int(np.ceil(least * len(words) - 1e-9))
+            self.enough[i] = min(RARE_WORDS, needed)
+            rarest = np.argsort(-weights[_features(words)], kind="stable")[: len(words) - needed + self.enough[i]]
+            chosen.append(self._key(words[rarest]))
+        keys = np.concatenate(chosen)
+        order = np.argsort(keys, kind="stable")
+        self.passage = np.repeat(np.arange(len(passages)), [len(c) for c in chosen[1:]])[order]
+        self.begin = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=1 << INDEX_BITS))]).astype(np.int32)
+
+    @staticmethod
+    def _key(words: np.ndarray) -> np.ndarray:
+        return (words >> np.uint64(64 - INDEX_BITS)).astype(np.int64)
+
+    def candidates(self, words: np.ndarray, starts: np.ndarray, owner: np.ndarray, at: int, to: int) -> np.ndarray:
+        """For each half passage from `at` to `to`, the benchmark passages that its surroundings may hold."""
+        low, high = max(0, at - 1), min(len(starts), to + 2)
+        bounds = np.append(starts[low:high], starts[high] if high < len(starts) else len(words))
+        key = self._key(words[bounds[0] : bounds[-1]])
+        begin = self.begin[key]
+        times = self.begin[key + 1] - begin
+        hit = np.flatnonzero(times)
+        begin, times = begin[hit], times[hit]
+        half = np.repeat(np.arange(high - low), np.diff(bounds))[hit]
+        entry = np.arange(times.sum()) + np.repeat(begin - (np.cumsum(times) - times), times)
+        cells = np.repeat(half, times) * len(self.enough) + self.passage[entry]
+        counts = np.bincount(cells, minlength=(high - low) * len(self.enough)).astype(np.int16).reshape(high - low, -1)
+        here = np.arange(at, to)
+        total = counts[here - low]
+        for step in (-1, 1, 2):
+            near = np.flatnonzero((here + step >= low) & (here + step < high))
+            near = near[owner[here[near] + step] == owner[here[near]]]
+            total[near] += counts[here[near] + step - low]
+        return total >= self.enough
+
+
 def _half_sums(words: np.ndarray, first: np.ndarray, basis: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Projection and squared norm of every half passage, its first word, and its text."""
     counts = -(-np.diff(first) // HALF)
@@ -148,7 +205,8 @@ def _half_sums(words: np.ndarray, first: np.ndarray, basis: np.ndarray, weights:
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules(), rank: int = 96, block_items: int = 4000) -> DataFrame:
     """`docs` with `leaks`, the benchmark items whose passages a text holds; all other columns stay.
 
-    Every passage of every text is searched. Each leak has item_id, cosine,
+    Every passage of every text is searched, and none that meets `rules` is left
+    out, whatever the size of the benchmark. Each leak has item_id, cosine,
     share and answer (whether the ending is there). Null and empty texts, and
     an empty benchmark, give empty lists. Benchmark passages are broadcast in
     blocks of `block_items`, so a large benchmark takes several passes.
@@ -180,6 +238,7 @@ def _finder(space, rules: Rules):
     sought = [words.tolist() for _, words in items]
     places = [word_places(words) for words in sought]
     least = min(rules.share, rules.share_with_answer)
+    rare = RareWords([words for _, words in items], weights, least)
 
     def run(texts: pa.Array, earlier: pa.Array) -> list[pa.Array]:
         words, first = hash_words(texts, strip=PUNCTUATION)
@@ -187,13 +246,13 @@ def _finder(space, rules: Rules):
         sums, norms, starts, owner = _half_sums(words, first, basis, weights)
         joined = np.concatenate([owner[1:] == owner[:-1], [False]])[: len(owner)]
         after = np.minimum(np.arange(len(owner)) + 1, max(0, len(owner) - 1))
-        for at in range(0, len(owner) if items else 0, 8192):
-            part = slice(at, at + 8192)
+        for at in range(0, len(owner) if items else 0, 1024):
+            part = slice(at, at + 1024)
             both = sums[part] + sums[after[part]] * joined[part, None]
             norm = np.sqrt(norms[part] + norms[after[part]] * joined[part])
             cosine = both @ latent.T / np.maximum(norm, 1e-6)[:, None]
             last = -1
-            for p, i in np.argwhere(cosine >= rules.cosine).tolist():
+            for p, i in np.argwhere((cosine >= rules.cosine) | rare.candidates(words, starts, owner, at, min(at + 1024, len(owner)))).tolist():
                 text, item, length = int(owner[at + p]), items[i][0], len(sought[i])
                 if p != last:
                     region = words[max(first[text], starts[at + p] - HALF) : min(first[text + 1], starts[at + p] + 3 * HALF)].tolist()

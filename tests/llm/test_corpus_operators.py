@@ -198,6 +198,18 @@ def test_benchmark_leaks(spark, corpus):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_whole_copies_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    often = [1 / (i + 5) for i in range(len(words))]
+    text = lambda n: " ".join(rng.choices(words, often, k=n))
+    items = [text(rng.randint(15, 59)) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, f"{text(rng.randint(0, 90))} {item} {text(60)}") for i, item in enumerate(items)], "doc_id long, text string").repartition(4)
+    marked = decontamination.mark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), rank=16)
+    missed = [r.doc_id for r in marked.collect() if r.doc_id not in {leak.item_id for leak in r.leaks}]
+    assert missed == []
+
+
 def test_benchmark_leaks_in_capitals_beyond_ascii(spark):
     passage = " ".join(f"é{a}ñ{b}ü" for a, b in itertools.product("abcd", "efgh"))
     docs = spark.createDataFrame([(1, f"start {passage.upper()} end"), (2, "start end")], "doc_id long, text string")
