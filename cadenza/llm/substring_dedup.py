@@ -74,16 +74,19 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(whole), batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(start, pa.int32()), pa.array(windows, pa.int32())], names=["anchor", "whole", "row", "id", "start", "windows"])
 
     runs = save_step(docs.select("row", "id", "text").mapInArrow(scan, "anchor long, whole long, row long, id long, start int, windows int"), "passages")
-    distinct = save_step(runs.groupBy("anchor", "whole").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min(F.struct("id", "row", "start", "windows")).alias("at")), "distinct-passages")
-    again = distinct.filter(F.col("last") > F.col("first")).select("anchor", "whole", "first")
-    copied = runs.join(again, ["anchor", "whole"]).filter(F.col("id") > F.col("first")).select("row", "start", "windows")
+    distinct = save_step(runs.groupBy("anchor", "whole").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min(F.struct("id", "row", "start", "windows")).alias("at"), F.count("*").alias("times")), "distinct-passages")
+    again = distinct.filter("times > 1").select("anchor", "whole", "first", F.col("at.row").alias("at_row"), F.col("at.start").alias("at_start"))
+    later = F.col("id") > F.col("first")
+    elsewhere = later | (F.col("row") != F.col("at_row")) | (F.col("start") != F.col("at_start"))
+    others = save_step(runs.join(again, ["anchor", "whole"]).filter(elsewhere).select("row", "start", "windows", later.alias("later"), "at_row", "at_start"), "other-places")
+    copied = others.filter("later").select("row", "start", "windows")
 
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("passages"), F.min("first").alias("a"), F.max("first").alias("b")).filter("passages > 1 and a < b")
     varied = distinct.select("anchor", "at.*").join(anchors.select("anchor", (F.col("passages") > SHARD_PASSAGES).alias("split")), "anchor")
     wanted = save_step(varied.groupBy("row").agg(F.collect_list(F.struct("anchor", "id", "start", "windows", "split")).alias("p")), "varied-passages")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "row", "id", "start", "split", "words"]
+        names = ["anchor", "row", "id", "passage", "start", "split", "words"]
         for batch in batches:
             words, first = hash_words(batch.column(1))
             lists = batch.column(2)
@@ -100,13 +103,13 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
             size = np.where(split[pick], 0, size)
             offsets = np.concatenate([[0], np.cumsum(size)])
             flat = words[np.repeat(at - offsets[:-1], size) + np.arange(offsets[-1])].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key), batch.column(0).take(pa.array(text[pick])), pa.array(ids[pick]), pa.array((start[pick] + shift).astype(np.int32)), pa.array(split[pick]), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(flat))], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(key), batch.column(0).take(pa.array(text[pick])), pa.array(ids[pick]), pa.array(start[pick].astype(np.int32)), pa.array((start[pick] + shift).astype(np.int32)), pa.array(split[pick]), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(flat))], names=names)
 
-    schema = "anchor long, row long, id long, start int, split boolean, words array<long>"
+    schema = "anchor long, row long, id long, passage int, start int, split boolean, words array<long>"
     passages = save_step(docs.select("row", "text").join(wanted, "row").mapInArrow(fetch, schema), "passage-words")
-    single = passages.filter("split").select("anchor", "row", "id", "start")
+    single = passages.filter("split").select("anchor", "row", "id", "passage", "start")
     earliest = single.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter(F.col("last") > F.col("first"))
-    split = single.join(earliest, "anchor").filter(F.col("id") > F.col("first")).select("row", "start", F.lit(1).alias("windows"))
+    split = single.join(earliest, "anchor").filter(F.col("id") > F.col("first")).select("row", "passage", "start", F.lit(1).alias("windows"))
 
     def search(group: pa.Table) -> pa.Table:
         lists = group.column("words").combine_chunks()
@@ -121,13 +124,19 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
         fresh = np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)])[: len(hit)]
         begin = hit[fresh]
         length = np.diff(np.concatenate([np.flatnonzero(fresh), [len(hit)]]))
-        start = group.column("start").to_numpy()[owner[begin]] + begin - offsets[owner[begin]]
-        return pa.table({"row": pa.array(group.column("row").to_numpy()[owner[begin]]), "start": pa.array(start.astype(np.int32)), "windows": pa.array(length.astype(np.int32))})
+        passage = group.column("passage").to_numpy()[owner[begin]]
+        start = passage + begin - offsets[owner[begin]]
+        return pa.table({"row": pa.array(group.column("row").to_numpy()[owner[begin]]), "passage": pa.array(passage.astype(np.int32)), "start": pa.array(start.astype(np.int32)), "windows": pa.array(length.astype(np.int32))})
 
     whole = passages.filter("not split")
     shards = max(1, -(-whole.count() // SHARD_PASSAGES))
-    searched = whole.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard").applyInArrow(search, "row long, start int, windows int")
-    return copied.unionByName(searched).unionByName(split)
+    searched = whole.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard").applyInArrow(search, "row long, passage int, start int, windows int")
+    found = save_step(searched.unionByName(split), "found-windows")
+    # a passage is searched at one place; its first document may have it at others too
+    own = others.filter("not later").select(F.col("at_row"), F.col("at_start"), F.col("row").alias("own_row"), F.col("start").alias("own_start"))
+    moved = found.join(own, (F.col("row") == F.col("at_row")) & (F.col("passage") == F.col("at_start")))
+    repeated = moved.select(F.col("own_row").alias("row"), (F.col("own_start") + F.col("start") - F.col("passage")).alias("start"), "windows")
+    return copied.unionByName(found.drop("passage")).unionByName(repeated)
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:

@@ -112,6 +112,26 @@ def test_repeated_passages(corpus, monkeypatch, most):
     assert any(n for _, n, _ in want.values())
 
 
+@pytest.mark.parametrize("most", [4000, 2])
+def test_repeated_passages_in_texts_that_repeat_their_own_sections(spark, monkeypatch, most):
+    monkeypatch.setattr(substring_dedup, "SHARD_PASSAGES", most)
+    rng = random.Random(12)
+    section = lambda n: ["".join(rng.choices("abcdef", k=6)) for _ in range(n)]
+    texts: list[list[str]] = []
+    for _ in range(6):
+        shared, x, y = section(60), section(80), section(80)
+        texts += [section(70) + shared + section(70), x + shared + y + x + shared + y, y + x + shared + y]
+    seen: set[tuple[str, ...]] = set()
+    want = {}
+    for i, words in enumerate(texts):
+        windows = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        gone = {k + n for k, w in enumerate(windows) if w in seen for n in range(50)}
+        seen |= set(windows)
+        want[i] = " ".join(w for k, w in enumerate(words) if k not in gone)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.text for r in substring_dedup.remove_repeats(docs).collect()} == want
+
+
 def test_index_finds_the_first_document():
     rng = np.random.default_rng(5)
     passages = [rng.integers(0, 3, rng.integers(4, 20)) for _ in range(30)]
