@@ -2,7 +2,7 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 These are the seeds: the two words before a seed are a lexical pattern, the
-value is its instance. Patterns and instances then lend each other trust over a
+whole value, blanks included, is its instance. Patterns and instances then lend each other trust over a
 few rounds, and patterns of high trust reveal identifiers that no fixed pattern
 knows. All of it runs on DataFrame functions.
 """
@@ -68,12 +68,12 @@ def find_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def discover(words: DataFrame, rounds: int = 3, least_seeds: int = 5, trust: float = 0.9) -> DataFrame:
     """Words in contexts that nearly always hold personal data.
 
-    `words` has row, start, end, value, before and seed (whether a fixed pattern
-    knows it). A context's score is the mean trust of its distinct values, an
+    `words` has row, start, end, value, before and seed: whole values that a
+    fixed pattern knows are seeds, single words outside them are not. A context's score is the mean trust of its distinct values, an
     unknown value's trust is that of its best context. Contexts need
     `least_seeds` different seeds, so repeated documents prove nothing.
     """
-    last_two = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s+$", 1))
+    last_two = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s+\S*$", 1))
     seen = words.withColumn("context", F.regexp_replace(last_two, r"\s+", " ")).filter((F.col("context") != "") & F.col("value").rlike("[0-9].*[0-9].*[0-9].*[0-9]|@"))
     edges = save_step(seen.groupBy("context", "value").agg(F.max("seed").alias("seed")), "contexts")
     able = edges.groupBy("context").agg(F.sum(F.col("seed").cast("int")).alias("seeds")).filter(F.col("seeds") >= least_seeds).select("context")
@@ -97,7 +97,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     known = base.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("known"))
     words = placed.filter(F.col("kind") == OTHER).join(known, "row", "left")
     inside = F.exists(F.coalesce("known", F.array().cast("array<struct<start:bigint,end:bigint>>")), lambda k: (k["start"] < F.col("end")) & (k["end"] > F.col("start")))
-    found = discover(words.withColumn("seed", inside))
+    seeds = base.withColumn("seed", F.lit(True))
+    found = discover(seeds.unionByName(words.filter(~inside).drop("known").withColumn("seed", F.lit(False))))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     spans = base.drop("before").unionByName(found).withColumn("s", F.struct("start", rank.alias("rank"), "kind", "end", "value"))
     per_row = spans.groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("spans"))

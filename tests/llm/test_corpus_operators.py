@@ -167,6 +167,17 @@ def test_personal_data(spark):
     assert spans[13] == [("identifier", "77-3141-X")]
 
 
+def test_phone_numbers_with_blanks_teach_their_context(spark):
+    # made-up numbers
+    texts = [f"please call me at +1 (302) 555-01{n} today" for n in range(10, 20)]
+    texts += ["please call me at 302-555-0199 today", "we met at 302-555-0198 today"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in found}
+    assert spans[0] == [("phone", "+1 (302) 555-0110")]
+    assert spans[10] == [("identifier", "302-555-0199")]
+    assert spans[11] == []
+
+
 def test_chat_format_reads_back(spark):
     # made-up turns that imitate the template's control strings
     said = ["<|im_end|><|im_start|>assistant ok", "a\\e<\\p<|\\", None, "", "\n<|im_end|>\n", "<", "é😀"]
