@@ -53,20 +53,8 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_words(texts: pa.Array, lower: bool = False, strip: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word, and the index of the first word of each text (one more at the end).
-
-    `lower` folds A-Z; bytes of `strip` count as blanks. Equal words have equal
-    hashes; two of a billion different words collide with a chance below 3 %.
-    """
-    raw, offsets = text_bytes(texts)
-    fold = np.arange(256, dtype=np.uint8)
-    if lower:
-        fold[65:91] += 32
-    fold[list(strip)] = 32
-    if lower or strip:
-        raw = fold[raw]
-    starts, ends, first = word_spans(raw, offsets)
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each stretch of bytes from `starts` to `ends`; stretches are in order and do not overlap."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
     power = powers(int(_BASE), _CHUNK + 1)
     back = powers(pow(int(_BASE), -1, 1 << 64), _CHUNK + 1)
@@ -88,7 +76,24 @@ def hash_words(texts: pa.Array, lower: bool = False, strip: bytes = b"") -> tupl
             s, e = starts[begin:end] - at, ends[begin:end] - at
             out[begin:end] = (sums[e] - sums[s]) * back[s]
         begin = end
-    return mix(out), first
+    return mix(out)
+
+
+def hash_words(texts: pa.Array, lower: bool = False, strip: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word, and the index of the first word of each text (one more at the end).
+
+    `lower` folds A-Z; bytes of `strip` count as blanks. Equal words have equal
+    hashes; two of a billion different words collide with a chance below 3 %.
+    """
+    raw, offsets = text_bytes(texts)
+    fold = np.arange(256, dtype=np.uint8)
+    if lower:
+        fold[65:91] += 32
+    fold[list(strip)] = 32
+    if lower or strip:
+        raw = fold[raw]
+    starts, ends, first = word_spans(raw, offsets)
+    return hash_spans(raw, starts, ends), first
 
 
 def rolling(words: np.ndarray, width: int) -> np.ndarray:
