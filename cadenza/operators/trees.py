@@ -7,14 +7,19 @@ so they can be sent to tasks in the same way.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# tasks get this module with the job
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Rows explained at a time: their partial sums stay in the processor cache.
 EXPLAINED_ROWS = 1000
 #: Weight of a branch that no training row took, relative to its parent.
@@ -77,7 +82,7 @@ def with_row_counts(trees: Trees, rows: DataFrame, vector: str) -> Trees:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(trees.left), dtype=np.int64)
-        for x in _blocks(batches):
+        for x in row_blocks(batches):
             total += np.bincount(trees.leaves(x).ravel(), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["node", "n"])
@@ -91,7 +96,7 @@ def with_row_counts(trees: Trees, rows: DataFrame, vector: str) -> Trees:
     return replace(trees, rows=total)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[np.ndarray]:
+def row_blocks(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[np.ndarray]:
     for batch in batches:
         for start in range(0, len(batch), EXPLAINED_ROWS):
             part = batch.column(column).slice(start, EXPLAINED_ROWS)
@@ -177,19 +182,30 @@ def shapley_values(trees: Trees, width: int) -> Callable[[np.ndarray], np.ndarra
     return explain
 
 
-def explain_rows(df: DataFrame, kept: list[Column], vector: str, trees: Trees, features: list[str]) -> DataFrame:
-    """The `kept` columns of every row, once per feature with its `contribution` to the prediction."""
+def with_scores(df: DataFrame, kept: list[Column], vector: str, make: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    """The `kept` columns of every row and `scores`, an array computed from its `vector` of features.
+
+    `make` runs once per task and gives the function from a block of vectors to
+    one row of scores each.
+    """
     schema = df.select(*kept).schema
     names = [f"k{i}" for i in range(len(kept))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        explain = shapley_values(trees, len(features))
+        score = make()
         for batch in batches:
-            values = np.concatenate([explain(x) for x in _blocks(iter([batch]), len(kept))]) if len(batch) else np.zeros((0, len(features)))
-            found = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * len(features), pa.int32()), pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*names, "c"])
+            if len(batch):
+                values = np.concatenate([score(x) for x in row_blocks(iter([batch]), len(names))])
+                found = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*names, "scores"])
 
     types = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, schema.fields))
-    found = df.select(*[c.alias(n) for c, n in zip(kept, names)], vector).mapInArrow(run, f"{types}, c array<double>")
-    pairs = F.arrays_zip(F.array(*[F.lit(f) for f in features]).alias("feature"), F.col("c").alias("contribution"))
-    return found.select(*[F.col(n).alias(f.name) for n, f in zip(names, schema.fields)], F.explode(pairs).alias("p")).select(*schema.names, "p.feature", "p.contribution")
+    found = df.select(*[c.alias(n) for c, n in zip(kept, names)], vector).mapInArrow(run, f"{types}, scores array<double>")
+    return found.toDF(*schema.names, "scores")
+
+
+def explain_rows(df: DataFrame, kept: list[Column], vector: str, trees: Trees, features: list[str]) -> DataFrame:
+    """The `kept` columns of every row, once per feature with its `contribution` to the mean of all trees."""
+    found = with_scores(df, kept, vector, lambda: shapley_values(trees, len(features)))
+    pairs = F.arrays_zip(F.array(*[F.lit(f) for f in features]).alias("feature"), F.col("scores").alias("contribution"))
+    return found.withColumn("p", F.explode(pairs)).select(*found.columns[:-1], "p.feature", "p.contribution")

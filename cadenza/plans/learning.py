@@ -9,20 +9,23 @@ instead of refitted when present.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators import boosting
 from cadenza.operators import evaluation as E
 from cadenza.operators.splits import holdout, stratified_three_way
 from cadenza.plans.catalogue import catalogue_stages, recommendation_catalogue
-from cadenza.plans.modelling import encoded_genres
-from cadenza.session import attach_row, checkpoint_dir, cut_lineage, saved_folder
+from cadenza.plans.modelling import cross_fitted_encoding, encoded_genres
+from cadenza.session import attach_row, checkpoint_dir, cut_lineage, mark_complete, saved_folder, saved_output_exists
 from cadenza.sources.tables import AUDIO_FEATURES
 
 CATEGORICAL = ["key", "mode", "time_signature", "explicit", "macro_genre"]
@@ -150,14 +153,22 @@ def model_folder(spark: SparkSession, name: str, tables_dir: str, params: dict)
     return saved_folder(spark, name, tables_dir, ["tracks_raw", "genre_map"], params)
 
 
-def fit_or_load(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
-    """Load the fitted pipeline saved at `path`, or fit it on `train` and save it there."""
+def spread(df: DataFrame, key: str = "track_id") -> DataFrame:
+    """`df` computed once and dealt over all cores: growing trees is costly even on few rows."""
+    return cut_lineage(df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key))
+
+
+def fit_or_load(pipeline: Pipeline | Callable[[], Pipeline], train: DataFrame, path: str) -> PipelineModel:
+    """Load the fitted pipeline saved at `path`, or fit it on `train` and save it there.
+
+    `pipeline` may be a function, called only if there is something to fit.
+    """
     try:
         return PipelineModel.load(path)
     except Exception as exc:
         if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) and "Input path" not in str(exc):
             raise
-    model = pipeline.fit(train)
+    model = (pipeline if isinstance(pipeline, Pipeline) else pipeline()).fit(train)
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 
@@ -256,72 +267,133 @@ def popularity_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 GROWTH = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 # At least 20 rows per leaf, as in the single trees: smaller leaves only learn noise.
 FOREST_PARAMS = {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 20, "seed": 42}
-BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 8, "minInstancesPerNode": 20, "seed": 42}
+#: Rows per leaf of the popularity forest, and step, row share and rows per leaf of the boosted model.
+#: Which one is used is decided on folds of the training rows.
+FOREST_LEAF_ROWS = (20, 100, 300)
+BOOSTED_SETTINGS = [
+    boosting.Setting(300, 8, step, row_share, leaf_rows)
+    for step, row_share, leaf_rows in ((0.1, 1.0, 20), (0.03, 0.8, 50), (0.01, 0.5, 100), (0.003, 0.5, 100), (0.003, 0.5, 300))
+]
 
 
 def _popularity_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded_genres(spark, tables_dir).withColumn("explicit_num", F.col("explicit").cast("double"))
 
 
-def popularity_model(spark: SparkSession, tables_dir: str, kind: str) -> tuple[PipelineModel, DataFrame]:
+def popularity_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All rows with the features of the popularity models, and the training rows to fit them on.
+
+    For fitting, a row's genre encoding comes from other training rows than itself.
+    """
+    frame = _popularity_frame(spark, tables_dir).select("track_id", "split", "popularity", "track_genre", *POPULARITY_FEATURES)
     # fitting passes over the table many times, so it is computed once
-    frame = _popularity_frame(spark, tables_dir).select("track_id", "split", "popularity", *POPULARITY_FEATURES)
     rows = cut_lineage(_as_double(frame, POPULARITY_FEATURES))
-    if kind == "forest":
-        est = RandomForestRegressor(featuresCol="_x", labelCol="popularity", **FOREST_PARAMS, **GROWTH)
-        params = FOREST_PARAMS
-    else:
-        est = GBTRegressor(featuresCol="_x", labelCol="popularity", **BOOSTED_PARAMS, **GROWTH)
-        params = BOOSTED_PARAMS
-    pipe = Pipeline(stages=[*_imputed_assembler(POPULARITY_FEATURES), est])
-    path = model_folder(spark, f"popularity_{kind}", tables_dir, params)
-    return fit_or_load(pipe, rows.filter(F.col("split") == "train"), path), rows
+    train = rows.filter(F.col("split") == "train").drop("genre_encoded")
+    return rows, spread(cross_fitted_encoding(train, "track_genre", "popularity", "track_id", "genre_encoded"))
+
+
+def _best_leaf_rows(train: DataFrame) -> int:
+    """Rows per leaf with the least error of a small forest on three folds of the training rows."""
+    rows = train.withColumn("_fold", F.pmod(F.xxhash64("track_id", F.lit("leaf")), F.lit(3)))
+
+    def error(leaf_rows: int, fold: int) -> float:
+        forest = _forest_pipeline({**FOREST_PARAMS, "numTrees": 30, "minInstancesPerNode": leaf_rows}).fit(rows.filter(F.col("_fold") != fold))
+        held = forest.transform(rows.filter(F.col("_fold") == fold))
+        return held.agg(F.sum(F.pow(F.col("popularity") - F.col("prediction"), 2))).first()[0] or 0.0
+
+    jobs = [(leaf_rows, fold) for leaf_rows in FOREST_LEAF_ROWS for fold in range(3)]
+    errors = _run_concurrently([lambda job=job: error(*job) for job in jobs], CONCURRENT_SMALL_FITS)
+    return min(FOREST_LEAF_ROWS, key=lambda n: sum(e for (leaf_rows, _), e in zip(jobs, errors) if leaf_rows == n))
+
+
+def popularity_forest_folder(spark: SparkSession, tables_dir: str) -> str:
+    return model_folder(spark, "popularity_forest", tables_dir, {**FOREST_PARAMS, "leaf_rows": FOREST_LEAF_ROWS})
+
+
+def popularity_forest(spark: SparkSession, tables_dir: str, train: DataFrame) -> PipelineModel:
+    """The saved forest, or one fitted on `train` and saved."""
+    make = lambda: _forest_pipeline({**FOREST_PARAMS, "minInstancesPerNode": _best_leaf_rows(train)})
+    return fit_or_load(make, train, popularity_forest_folder(spark, tables_dir))
+
+
+def feature_vector(features: list[str]) -> F.Column:
+    """The features as one array; missing ones are NaN."""
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in features])
+
+
+def saved_boosters(spark: SparkSession, folder: str, fit: Callable[[], tuple[DataFrame, boosting.Setting]]) -> list[boosting.Booster]:
+    """The boosters saved in `folder`; if there are none, `fit` makes them and they are saved with their setting."""
+    if not saved_output_exists(spark, folder):
+        nodes, setting = fit()
+        nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
+        spark.createDataFrame([asdict(setting)]).coalesce(1).write.mode("overwrite").json(f"{folder}/setting")
+        mark_complete(spark, folder)
+    return boosting.boosters(spark.read.parquet(f"{folder}/nodes"))
+
+
+def popularity_booster(spark: SparkSession, tables_dir: str, train: DataFrame) -> boosting.Booster:
+    """The saved boosted model, or one fitted on `train` and saved."""
+
+    def fit() -> tuple[DataFrame, boosting.Setting]:
+        x, y = boosting.training_sample(train.withColumn("_v", feature_vector(POPULARITY_FEATURES)), "track_id", "_v", "popularity")
+        setting = boosting.best_setting(spark, x, y, BOOSTED_SETTINGS)
+        return boosting.fit_boosters(spark, x, [y], setting), setting
+
+    params = [boosting.MAX_ROWS, *map(asdict, BOOSTED_SETTINGS)]
+    return saved_boosters(spark, model_folder(spark, "popularity_boosted", tables_dir, params), fit)[0]
 
 
 def popularity_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest and boosted-tree models of popularity: test RMSE, MAE, R-squared and test size."""
-    parts = []
-    kinds = ("forest", "boosted")
-    fitted = _run_concurrently([lambda kind=kind: popularity_model(spark, tables_dir, kind) for kind in kinds], len(kinds))
-    for kind, (model, rows) in zip(kinds, fitted):
-        scored = model.transform(rows.filter(F.col("split") == "test"))
-        s = E.regression_scores(scored, "popularity", "prediction")
-        parts.append(s.select(F.lit(kind).alias("model"), F.explode(F.array(
-            F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")),
-            F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value")),
-            F.struct(F.lit("r2").alias("metric"), F.col("r2").alias("value")),
-            F.struct(F.lit("n_test").alias("metric"), F.col("n").cast("double").alias("value")),
-        )).alias("x")).select("model", "x.metric", "x.value"))
-    return parts[0].unionByName(parts[1])
+    """Forest and boosted-tree models of popularity: test RMSE, MAE, R-squared and test size.
+
+    How cautiously each model learns is chosen on folds of the training rows;
+    test rows only score the two models.
+    """
+    rows, train = popularity_rows(spark, tables_dir)
+    test = rows.filter(F.col("split") == "test")
+    forest = popularity_forest(spark, tables_dir, train).transform(test).select("popularity", "prediction")
+    booster = popularity_booster(spark, tables_dir, train)
+    boosted = boosting.boosted_scores(test.withColumn("_v", feature_vector(POPULARITY_FEATURES)), [F.col("popularity")], "_v", [booster])
+    both = forest.withColumn("model", F.lit("forest")).unionByName(boosted.select("popularity", F.col("scores")[0].alias("prediction"), F.lit("boosted").alias("model")))
+    scores = E.regression_scores(both, "popularity", "prediction", ["model"]).withColumn("n_test", F.col("n").cast("double"))
+    return scores.unpivot(["model"], ["rmse", "mae", "r2", "n_test"], "metric", "value")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked impurity importances of the popularity forest and the macro-genre forest."""
-    forest, _ = popularity_model(spark, tables_dir, "forest")
+    forest = popularity_forest(spark, tables_dir, popularity_rows(spark, tables_dir)[1])
     rows = [("forest", f, float(v)) for f, v in zip(POPULARITY_FEATURES, forest.stages[-1].featureImportances.toArray())]
     macro = macro_forest(spark, tables_dir)
-    feats = [*TREE_FEATURES, *LOG_FEATURES]
-    rows += [("macro_forest", f, float(v)) for f, v in zip(feats, macro.stages[-1].featureImportances.toArray())]
+    rows += [("macro_forest", f, float(v)) for f, v in zip(GENRE_FEATURES, macro.stages[-1].featureImportances.toArray())]
     df = spark.createDataFrame(rows, "model string, feature string, importance double")
     w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int")).select("model", "rank", "feature", "importance")
 
 
+GENRE_FEATURES = [*TREE_FEATURES, *LOG_FEATURES]
 MACRO_FOREST_PARAMS = {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 20, "seed": 42}
 
 
-def macro_forest(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    feats = [*TREE_FEATURES, *LOG_FEATURES]
-    rows = stratified_three_way(_as_double(_model(spark, tables_dir), feats), "track_id", "macro_genre")
+def genre_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the genre models, split inside each macro-genre."""
+    return stratified_three_way(_as_double(_model(spark, tables_dir), GENRE_FEATURES), "track_id", "macro_genre")
+
+
+def genre_forest(rows: DataFrame, label: str, params: dict, path: str) -> PipelineModel:
+    """A forest of `label` fitted on all rows but test rows, or the one saved at `path`."""
     pipe = Pipeline(stages=[
-        StringIndexer(inputCol="macro_genre", outputCol="_label", stringOrderType="alphabetAsc"),
-        *_imputed_assembler(feats),
-        RandomForestClassifier(featuresCol="_x", labelCol="_label", **MACRO_FOREST_PARAMS, **GROWTH),
+        StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc"),
+        *_imputed_assembler(GENRE_FEATURES),
+        RandomForestClassifier(featuresCol="_x", labelCol="_label", **params, **GROWTH),
     ])
-    path = model_folder(spark, "macro_forest", tables_dir, MACRO_FOREST_PARAMS)
     return fit_or_load(pipe, rows.filter(F.col("split") != "test"), path)
 
 
+def macro_forest(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    path = model_folder(spark, "macro_forest", tables_dir, MACRO_FOREST_PARAMS)
+    return genre_forest(spread(genre_rows(spark, tables_dir)), "macro_genre", MACRO_FOREST_PARAMS, path)
+
+
 def grid_search_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen Gini trees scored by validation macro-F1; the best is refitted on train plus
     validation and scored on test."""

@@ -88,6 +88,25 @@ def apply_target_encoding(df: DataFrame, enc: DataFrame, category: str, out: str
     ).drop("encoding", "_p")
 
 
+def cross_fitted_encoding(train: DataFrame, category: str, target: str, key: str, out: str, parts: int = 5, smoothing: float = 10.0, min_n: float = 20.0) -> DataFrame:
+    """`train` with a category encoding as in `target_encoding`, learned from other rows than the row itself.
+
+    Rows are dealt into `parts` by their key's hash, and a part's encoding comes
+    from all other parts. A model trained on it cannot read a row's own target
+    out of its category, which it would trust far too much otherwise.
+    """
+    rows = train.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(parts)))
+    sums = rows.groupBy(F.col(category).alias("_c"), "_part").agg(F.count("*").alias("n"), F.sum(target).alias("s"))
+    others = sums.withColumn("_for", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).filter("_for != _part")
+    # one row per part
+    priors = F.broadcast(others.groupBy("_for").agg((F.sum("s") / F.sum("n")).alias("_prior")))
+    weight = 1.0 / (1.0 + F.exp(-(F.sum("n") - min_n) / smoothing))
+    codes = others.groupBy("_for", "_c").agg((F.sum("s") / F.sum("n")).alias("_mean"), weight.alias("_weight"))
+    coded = rows.join(codes, F.col(category).eqNullSafe(F.col("_c")) & (F.col("_part") == codes["_for"]), "left").drop("_c", "_for").join(priors, F.col("_part") == F.col("_for"), "left")
+    code = F.coalesce(F.col("_weight") * F.col("_mean") + (1 - F.col("_weight")) * F.col("_prior"), F.col("_prior"))
+    return coded.withColumn(out, code).drop("_part", "_for", "_prior", "_mean", "_weight")
+
+
 def encoded_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = holdout(_model(spark, tables_dir), "track_id", TEST_SHARE)
     enc = target_encoding(m.filter(F.col("split") == "train"), "track_genre", TARGET)
