@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AUDIO_FEATURES = [
@@ -166,21 +167,37 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType = TRACKS_RAW) -> DataFrame:
-    """Read a catalogue export written as UTF-8 CSV with a header row.
+def read_catalogue_csv(spark: SparkSession, path: str, schema: T.StructType = TRACKS_RAW) -> DataFrame:
+    """Read a catalogue export: UTF-8 CSV files with a header row, columns in the order of `schema`.
 
-    The export's unnamed leading index column is taken as `row_id`, the file
-    order of the rows. Quoted fields may hold commas and doubled quotes.
+    The export's unnamed leading column is taken as `row_id`. Quoted fields may
+    hold commas, doubled quotes and line breaks, and text stays as it is, with
+    its blanks, backslashes and carriage returns. An empty field is null, also
+    between quotes; 'NA' and 'null' are text. A record that does not fit the
+    schema stops the job. As records may span lines, each file is read by one
+    task: large exports should come in several files.
     """
-    return (
+    found = (
         spark.read.option("header", True)
+        .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        # a given separator keeps carriage returns inside of fields
+        .option("lineSep", "\n")
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
+        .option("maxColumns", len(schema) + 1)
         .schema(schema)
         .csv(path)
     )
+    text = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return found.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in text})
+
+
+def import_catalogue_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Load a catalogue export into the raw track table at `out_path` and return that table."""
+    write_table(read_catalogue_csv(spark, csv_path), out_path)
+    return spark.read.schema(TRACKS_RAW).parquet(out_path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
