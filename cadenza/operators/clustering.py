@@ -1,4 +1,4 @@
-"""Clustering operators: exact silhouette, Davies-Bouldin, density clusters and connected components.
+"""Clustering operators: exact silhouette, Davies-Bouldin and connected components.
 
 The silhouette compares every point with every other point by definition.
 Points are cut into blocks of a fixed size; each pair of blocks is one task
@@ -17,7 +17,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.neighbours import within_radius
 from cadenza.session import attach_row, cut_lineage
 
 # Python workers receive these functions by value.
@@ -155,28 +154,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = new
         if changed.isEmpty():
             return labels
-
-
-def dbscan(df: DataFrame, eps: float, min_samples: int, id_col: str = "track_id", vec: str = "features", dim: int = 9) -> DataFrame:
-    """Density clusters: (id, cluster, is_core); a cluster is named by its smallest core id,
-    a border point joins the adjacent cluster with the smallest name, noise has a null cluster.
-
-    Neighbourhoods come from the grid range join, so only pairs closer than
-    about 2 eps on the grid coordinates are formed.
-    """
-    pairs = cut_lineage(within_radius(df, eps, id_col=id_col, vec=vec, dim=dim))
-    degree = pairs.groupBy("src").agg(F.count("*").alias("deg"))
-    core = degree.filter(F.col("deg") >= min_samples).select(F.col("src").alias("id"))
-    core_edges = pairs.join(core.withColumnRenamed("id", "src"), "src").join(core.withColumnRenamed("id", "dst"), "dst")
-    comps = connected_components(core, core_edges.select("src", "dst"))
-    border = (
-        pairs.join(comps.withColumnRenamed("id", "dst"), "dst")
-        .groupBy("src").agg(F.min("comp").alias("_b"))
-    )
-    pts = df.select(F.col(id_col).alias("id"))
-    out = pts.join(comps, "id", "left").join(border.withColumnRenamed("src", "id"), "id", "left")
-    return out.select(
-        F.col("id").alias(id_col),
-        F.coalesce(F.col("comp"), F.col("_b")).alias("cluster"),
-        F.col("comp").isNotNull().alias("is_core"),
-    )

@@ -272,7 +272,7 @@ class _Spec:
         self.vectorised, self.cell_rows = vectorised, cell_rows
 
 
-def _salt_cells(q: DataFrame, it: DataFrame, keys: list[str], cell_rows: int) -> tuple[DataFrame, DataFrame]:
+def salt_cells(q: DataFrame, it: DataFrame, keys: list[str], cell_rows: int) -> tuple[DataFrame, DataFrame]:
     """Split crowded cells into groups of at most about `cell_rows` queries and items.
 
     Per cell, queries are hashed into `_sq` salts and items into `_si` salts,
@@ -322,7 +322,7 @@ def _round_cells(qc: DataFrame, ic: DataFrame, keys: list[str], r: float, s: _Sp
     A query copied into several cells gets a partial top k from each; the
     partial lists (at most k per cell) are merged with a window per query,
     and inner-radius counts are summed (each item sits in exactly one cell).
-    Crowded cells are split by salts first (see `_salt_cells`), so no group
+    Crowded cells are split by salts first (see `salt_cells`), so no group
     holds more than about `cell_rows` queries or items however skewed the
     vectors are.
     """
@@ -332,7 +332,7 @@ def _round_cells(qc: DataFrame, ic: DataFrame, keys: list[str], r: float, s: _Sp
     schema = "_qid {}, _k int, _iid {}, _score double, _inner long".format(
         dict(qc.dtypes)["_qid"], dict(ic.dtypes)["_iid"]
     )
-    q, it = _salt_cells(q, it, keys, s.cell_rows)
+    q, it = salt_cells(q, it, keys, s.cell_rows)
     groups = [*keys, "_sa", "_sb"]
     part = q.groupBy(*groups).cogroup(it.groupBy(*groups)).applyInPandas(
         _cell_kernel(r, s.cos, s.exclude_self), schema
@@ -396,34 +396,3 @@ def _round(q: DataFrame, it: DataFrame, r: float, final: bool, s: _Spec) -> Data
     inner = (r - 1e-6) ** 2
     counts = pairs.filter(F.col("_d2") <= inner).groupBy("_qid").agg(F.count("*").alias("_inner"))
     return top.join(counts, "_qid", "left").fillna(0, subset=["_inner"])
-
-
-def within_radius(
-    df: DataFrame,
-    eps: float,
-    *,
-    id_col: str = "track_id",
-    vec: str = "features",
-    dim: int = 9,
-    grid: tuple[int, ...] = (0, 1, 3, 5),
-) -> DataFrame:
-    """All ordered pairs (src, dst) with Euclidean distance <= eps, a point paired with itself included.
-
-    Points are bucketed in cells of width 2 eps on a few coordinates and each
-    point is copied only into the cells its eps-ball touches, so only nearby
-    pairs are ever formed.
-    """
-    w = 2.0 * eps
-    grid = tuple(d for d in grid if d < dim)
-    src = df.select(F.col(id_col).alias("src"), F.col(vec).alias("_a"))
-    for j, d in enumerate(grid):
-        src = src.withColumn(
-            f"_c{j}", F.explode(F.sequence(F.floor((F.col("_a")[d] - eps) / w), F.floor((F.col("_a")[d] + eps) / w)))
-        )
-    dst = df.select(
-        F.col(id_col).alias("dst"), F.col(vec).alias("_b"),
-        *[F.floor(F.col(vec)[d] / w).alias(f"_c{j}") for j, d in enumerate(grid)],
-    )
-    pairs = src.join(dst, [f"_c{j}" for j in range(len(grid))])
-    d2 = reduce(lambda a, b: a + b, [(F.col("_a")[i] - F.col("_b")[i]) ** 2 for i in range(dim)])
-    return pairs.filter(d2 <= eps * eps).select("src", "dst", F.sqrt(d2).alias("distance"))
