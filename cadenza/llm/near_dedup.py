@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.frames import save_step, small_batches, table
 from cadenza.llm.words import hash_words, mix, rolling
 from cadenza.operators.clustering import connected_components
+from cadenza.session import broadcast_if_small
 
 SLOTS = 1 << 20
 #: Documents on one side of a comparison. Larger neighbourhoods are compared block by block.
@@ -216,13 +217,28 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, bands:
     return comp.select(real.alias("doc_id"), F.col("n").alias("n_shingles"), "component_id", (F.col("id") == F.col("component_id")).alias("kept"), F.col("id").alias("row_key"))
 
 
+def _own_ids(docs: DataFrame) -> DataFrame:
+    """row (all columns), doc_id and text, with an id for one text only.
+
+    Of different texts that share an id, the one with the smallest hash keeps
+    it. The others get none and are known by their text.
+    """
+    code = F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg(F.min(code).alias("least"), F.max(code).alias("most")).filter("doc_id IS NOT NULL AND least < most")
+    shared = broadcast_if_small(save_step(ids.select(F.col("doc_id").alias("shared"), "least"), "shared-ids"))
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(shared, F.col("doc_id") == F.col("shared"), "left")
+    return packed.select("row", F.when(F.col("shared").isNull() | (code == F.col("least")), F.col("doc_id")).alias("doc_id"), "text")
+
+
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one document of each group of near copies, that of the smallest id; all columns stay.
 
-    Texts without words all stay. Of rows that share an id, one stays.
+    Texts without words all stay. Rows that share an id but not a text are
+    separate documents; of rows that share both, one stays.
     """
-    keep = find_near_copies(docs, width, percent).filter("kept").select(F.col("row_key").alias("k")).distinct()
-    packed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("id"))
+    own = _own_ids(docs)
+    keep = find_near_copies(own.select("doc_id", "text"), width, percent).filter("kept").select(F.col("row_key").alias("k")).distinct()
+    packed = own.select("row", row_key("doc_id", "text").alias("id"))
     return packed.join(keep, F.col("id") == F.col("k"), "left_semi").dropDuplicates(["id"]).select("row.*")
 
 

@@ -95,6 +95,18 @@ def test_near_copies_drop_repeated_rows(corpus):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, c) in want.items() if i == c)
 
 
+def test_near_copies_keep_different_texts_that_share_an_id(spark):
+    rng = random.Random(5)
+    first, second, third = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(3))
+    rows = [(7, first, "a"), (7, second, "b"), (7, second + " end", "c"), (7, first, "d"), (3, third, "e"), (7, third, "f"), (7, "", "g"), (8, None, "h"), (8, " ", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shared string")
+    kept = near_dedup.drop_near_copies(docs)
+    found = sorted(r.shared for r in kept.collect())
+    assert kept.columns == docs.columns
+    # one of each pair of copies, the document with the smaller id, and all texts without words
+    assert len(found) == 6 and {"e", "g", "h", "i"} <= set(found) and len({"a", "d"} & set(found)) == 1 == len({"b", "c"} & set(found))
+
+
 @pytest.mark.parametrize("most", [4000, 2])
 def test_repeated_passages(corpus, monkeypatch, most):
     texts, docs = corpus
