@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cadenza.operators.clustering import davies_bouldin_index, silhouettes
+from cadenza.operators.kmeans import best_centres
 from cadenza.plans import clusters
 from cadenza.plans.catalogue import recommendation_catalogue
 
@@ -81,3 +83,44 @@ def test_divisive_uses_two_clusters(spark, sf0001, points):
     rows = clusters.hierarchical_clusters(spark, sf0001).collect()
     assert len(rows) == len(points[0])
     assert {r.cluster for r in rows} == {0, 1}
+
+
+def test_silhouettes_of_several_labellings_across_blocks(spark):
+    rng = np.random.default_rng(3)
+    x, a, b = rng.normal(size=(700, 9)), rng.integers(0, 4, 700), rng.integers(0, 3, 700)
+    x[1] = x[0]
+    rows = [(f"t{i:03d}", x[i].tolist(), int(a[i]), None if b[i] == 0 else f"b{b[i]}") for i in range(700)]
+    df = spark.createDataFrame(rows, "track_id string, features array<double>, a int, b string")
+    got = {(r.track_id, r.labelling): r.s for r in silhouettes(df, "track_id", "features", ["a", "b"], block=100).collect()}
+    assert len(got) == 1400
+    assert [got[f"t{i:03d}", "a"] for i in range(700)] == pytest.approx(_silhouette(x, a), abs=1e-9)
+    labelled = np.flatnonzero(b)
+    assert [got[f"t{i:03d}", "b"] for i in labelled] == pytest.approx(_silhouette(x[labelled], b[labelled]), abs=1e-9)
+    assert all(got[f"t{i:03d}", "b"] is None for i in np.flatnonzero(b == 0))
+
+
+def test_davies_bouldin_of_several_labellings_equals_that_of_each(spark):
+    rng = np.random.default_rng(4)
+    rows = [(rng.normal(size=9).tolist(), int(rng.integers(0, 3)), name) for name in ("x", "y") for _ in range(60)]
+    df = spark.createDataFrame(rows, "features array<double>, label int, labelling string")
+    both = {(r.labelling, r.label): r.davies_bouldin for r in davies_bouldin_index(df, "label", by=["labelling"]).collect()}
+    for name in ("x", "y"):
+        for r in davies_bouldin_index(df.filter(df.labelling == name), "label").collect():
+            assert both[name, r.label] == pytest.approx(r.davies_bouldin)
+
+
+def test_kmeans_starts_share_their_passes(spark):
+    rng = np.random.default_rng(5)
+    x = np.repeat(10 * np.eye(9)[:4], 50, axis=0) + rng.normal(size=(200, 9))
+    points = spark.createDataFrame([(f"t{i}", v.tolist()) for i, v in enumerate(x)], "track_id string, features array<double>").cache()
+    spark.sparkContext.setJobGroup("kmeans", "many starts")
+    found = best_centres(points, "track_id", "features", range(2, 8), 10)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans")
+    spark.sparkContext.setJobGroup("other", "")
+    # 60 fits, each of which takes several rounds
+    assert len(jobs) < 120
+    blobs = np.array([part.mean(axis=0) for part in np.split(x, 4)])
+    cost, centres = found[4]
+    assert sorted(map(tuple, centres.round(6))) == sorted(map(tuple, blobs.round(6)))
+    assert cost == pytest.approx(((x - np.repeat(blobs, 50, axis=0)) ** 2).sum())
+    assert all(found[k][0] > found[k + 1][0] for k in range(2, 7))
