@@ -24,8 +24,6 @@ from cadenza.llm.words import hash_spans, mix, rolling, text_bytes, text_of, wor
 
 #: Buckets of the hashed n-grams; also the most counts that reach Spark's driver.
 BUCKETS = 1 << 16
-#: At most so many labelled documents train the trusted side or set the threshold.
-MAX_LABELLED = 200_000
 #: Marks counted as symbols.
 SYMBOLS = b"#*$%&|<>"
 #: Scores are compared in steps of this size when the threshold is set.
@@ -91,15 +89,13 @@ def hashed_grams(raw: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[np
     return (grams % np.uint64(buckets)).astype(np.int64), np.concatenate([text, text[1:][pairs]])
 
 
-def labelled(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> DataFrame:
-    """Labelled ids (id, good, training): a document is good if all its labels say so.
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled ids (id, good, training): a document is good if all its labels say so.
 
-    Of more than `max_rows`, those with the smallest hashes are taken, so the
-    list is small enough to broadcast. Half of them are for training.
+    About half of them, chosen by hash, are for training, the others set the threshold.
     """
     known = labels.filter("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("id")).agg((F.min("quality") > 0).alias("good"))
-    known = known.join(docs.select(F.col("doc_id").alias("id")), "id", "left_semi")
-    return known.orderBy(F.xxhash64("id"), "id").limit(max_rows).withColumn("training", F.xxhash64("id", F.lit("half")) % 2 == 0)
+    return known.join(docs.select(F.col("doc_id").alias("id")), "id", "left_semi").withColumn("training", F.xxhash64("id", F.lit("half")) % 2 == 0)
 
 
 def fit_quality(docs: DataFrame, known: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -110,7 +106,8 @@ def fit_quality(docs: DataFrame, known: DataFrame, buckets: int = BUCKETS) -> np
     documents all ratios are 0.
     """
     trusted = known.filter("good and training").select(F.col("id"), F.lit(True).alias("trusted"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(trusted), "id", "left").select("text", F.coalesce("trusted", F.lit(False)))
+    # the trusted ids grow with the corpus, so they are merged with the texts and not broadcast
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(trusted.hint("merge"), "id", "left").select("text", F.coalesce("trusted", F.lit(False)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, buckets), dtype=np.int64)
@@ -158,7 +155,7 @@ def choose_threshold(scored: DataFrame, known: DataFrame) -> float:
     labels nothing is cut.
     """
     step = F.greatest(F.lit(-10 / STEP), F.least(F.lit(10 / STEP), F.floor(F.col("quality_score") / STEP))).cast("long")
-    fresh = scored.filter(~failed_rules()).join(F.broadcast(known.filter("not (good and training)")), F.col("doc_id") == F.col("id"))
+    fresh = scored.filter(~failed_rules()).join(known.filter("not (good and training)"), F.col("doc_id") == F.col("id"))
     rows = sorted(fresh.groupBy(step.alias("step")).agg(F.sum(F.col("good").cast("long")), F.sum((~F.col("good")).cast("long"))).collect())
     steps, good, bad = np.array(rows, dtype=np.int64).reshape(-1, 3).T
     if not good.sum() or not bad.sum():

@@ -65,3 +65,10 @@ def test_without_labels_or_documents(spark):
         scored = quality_rules.score_quality(frame, ratios)
         assert not ratios.any() and quality_rules.choose_threshold(scored, known) == float("-inf")
         assert scored.count() == frame.count()
+
+
+def test_every_labelled_document_counts(spark):
+    ids = spark.range(250_000).withColumnRenamed("id", "doc_id")
+    known = quality_rules.labelled(ids, ids.selectExpr("doc_id", "int(doc_id % 2) as quality"))
+    assert known.count() == 250_000
+    assert known.filter("training").count() + known.filter("not training").count() == 250_000
