@@ -88,3 +88,47 @@ def test_scores_of_counts_equal_scores_of_rows(spark):
     got, expected = scores_of_counts(cells, ["g"], "a", "p", "count").first(), classification_scores(rows, "a", "p").first()
     for metric in ("accuracy", "macro_f1", "kappa"):
         assert abs(got[metric] - expected[metric]) < 1e-12
+
+
+def test_pruning_ends_like_cutting_the_weakest_link(spark):
+    from cadenza.operators.tree_growth import Growth, grow_trees
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 9))
+    y = (x[:, 0] > 0) + 2.0 * (x[:, 3] + rng.normal(size=400) > 0.5)
+    rows = spark.createDataFrame([(i, [float(v) for v in r], float(t)) for i, (r, t) in enumerate(zip(x, y))], "id long, v array<double>, y double")
+    tree = grow_trees(rows, "id", "v", "y", 4, Growth())
+    risk = tree.rows * (1 - (tree.value**2).sum(axis=1)) / 400
+
+    def ends(node, cut):
+        return [node] if node in cut or tree.left[node] < 0 else ends(tree.left[node], cut) + ends(tree.right[node], cut)
+
+    def live(node, cut):
+        return [] if node in cut or tree.left[node] < 0 else [node, *live(tree.left[node], cut), *live(tree.right[node], cut)]
+
+    for alpha in (0.0, 0.002, 0.01, 0.05, 1.0):
+        cut = set()
+        while inner := live(0, cut):
+            links = [((risk[n] - risk[below].sum()) / (len(below) - 1), n) for n in inner for below in [ends(n, cut)]]
+            if min(links)[0] > alpha:
+                break
+            cut.add(min(links)[1])
+        nodes, leaves, feature, _ = learning._pruned_summary(tree, alpha)
+        assert leaves == len(ends(0, cut)) and nodes == 2 * leaves - 1 and (feature is None) == (leaves == 1)
+
+
+def test_pruning_a_tree_with_many_leaves_is_quick():
+    import time
+
+    from cadenza.operators.trees import Trees
+
+    # a full tree whose 32,768 leaves alternate between two classes
+    size, inner = 2**16 - 1, 2**15 - 1
+    left = np.where(np.arange(size) < inner, 2 * np.arange(size) + 1, -1)
+    share = np.full((size, 2), 0.5)
+    share[inner:] = np.eye(2)[np.arange(inner, size) % 2]
+    rows = 2 ** (15 - np.floor(np.log2(np.arange(size) + 1)).astype(int))
+    tree = Trees(np.zeros(1, int), np.zeros(size, int), np.zeros(size), left, np.where(left > 0, left + 1, -1), share, rows)
+    started = time.monotonic()
+    assert learning._pruned_summary(tree, 0.0)[1] == 2**15 and learning._pruned_summary(tree, 1.0)[1] == 1
+    assert time.monotonic() - started < 20
