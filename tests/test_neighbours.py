@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
+from cadenza.operators import neighbours
 from cadenza.operators.neighbours import nearest_neighbours
 
 
@@ -66,3 +70,22 @@ def test_matches_brute_force_with_salted_cells(spark, metric, block):
         lists = {q: g.sort_values("rank").item_id.tolist() for q, g in got.groupby("query_id")}
         assert lists == want
         assert (got.groupby("query_id")["rank"].apply(sorted).map(tuple) == (1, 2, 3, 4, 5)).all()
+
+
+@pytest.mark.parametrize("cos", [False, True])
+def test_crowded_cell_is_searched_in_little_memory(cos):
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(6000, 9))
+    vecs[:500] = vecs[0]
+    ids = [f"t{i:04d}" for i in range(len(vecs))]
+    values = pa.array(list(vecs), pa.list_(pa.float64()))
+    queries = pa.table({"_qid": ids, "_k": pa.array([10] * len(ids), pa.int32()), "_qvec": values})
+    tracemalloc.start()
+    found = neighbours._cell_kernel(1.4 if cos else 50.0, cos, True)(queries, pa.table({"_iid": ids, "_ivec": values})).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6 and len(found) == 10 * len(ids)
+    lists = {q: g._iid.tolist() for q, g in found.groupby("_qid")}
+    for q in (0, 499, 500, 5999):
+        d = 1 - vecs @ vecs[q] / np.linalg.norm(vecs, axis=1) / np.linalg.norm(vecs[q]) if cos else np.linalg.norm(vecs - vecs[q], axis=1)
+        assert lists[ids[q]] == [ids[i] for i in np.lexsort((ids, np.round(d, 9))) if i != q][:10]
