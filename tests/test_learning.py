@@ -132,3 +132,14 @@ def test_pruning_a_tree_with_many_leaves_is_quick():
     started = time.monotonic()
     assert learning._pruned_summary(tree, 0.0)[1] == 2**15 and learning._pruned_summary(tree, 1.0)[1] == 1
     assert time.monotonic() - started < 20
+
+
+def test_genre_forest_is_saved_and_tells_genres(spark, sf001):
+    params = {"numTrees": 7, "maxDepth": 12, "minInstancesPerNode": 20, "seed": 1}
+    forest, genres = learning.macro_forest(spark, sf001, params=params)
+    again, _ = learning.macro_forest(spark, sf001, params=params)
+    assert len(forest.trees.root) == 7 and (again.trees.value == forest.trees.value).all()
+    test = learning.genre_rows(spark, sf001).filter("split = 'test'")
+    found = forest.likeliest(test, ["track_id", "macro_genre"], genres).toPandas()
+    assert len(found) == test.count() and set(found.predicted) <= set(genres)
+    assert (found.predicted == found.macro_genre).mean() > found.macro_genre.value_counts(normalize=True).max()
