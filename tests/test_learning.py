@@ -69,6 +69,21 @@ def test_popular_logistic_and_trees(spark, sf001):
     assert mult.probability.between(0, 1).all() and not math.isnan(mult.probability.sum())
 
 
+@pytest.mark.parametrize("query", ["popularity_tree"])
+def test_single_trees_are_grown_in_tasks(spark, sf0001, monkeypatch, query):
+    grown, grow = [], learning.grow_trees
+    monkeypatch.setattr(learning, "grow_trees", lambda *args: grown.append(grow(*args)) or grown[-1])
+    found = getattr(learning, query)(spark, sf0001).toPandas()
+    (tree,) = grown
+    leaf = tree.left < 0
+    assert leaf.sum() > 1 and tree.rows[leaf].min() >= 20
+    if query == "popularity_tree":
+        assert set(found.prediction) <= set(tree.value[leaf])
+    else:
+        genres = sorted(found.macro_genre.unique())
+        assert len(genres) > 1 and (found.predicted == found.macro_genre).mean() > found.macro_genre.value_counts(normalize=True).max() / 2
+
+
 def test_tree_complexity_laws(spark, sf0001):
     rows = {(r.min_leaf, r.alpha): r for r in learning.tree_complexity_sweep(spark, sf0001).collect()}
     assert len(rows) == 7
