@@ -69,7 +69,7 @@ def test_popular_logistic_and_trees(spark, sf001):
     assert mult.probability.between(0, 1).all() and not math.isnan(mult.probability.sum())
 
 
-@pytest.mark.parametrize("query", ["popularity_tree"])
+@pytest.mark.parametrize("query", ["popularity_tree", "genre_tree"])
 def test_single_trees_are_grown_in_tasks(spark, sf0001, monkeypatch, query):
     grown, grow = [], learning.grow_trees
     monkeypatch.setattr(learning, "grow_trees", lambda *args: grown.append(grow(*args)) or grown[-1])
